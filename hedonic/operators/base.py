@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from hedonic.functions.text import clean_flat_type, clean_town, count_char, storey_band
 from hedonic.sources.ingest import load_current_sales
+from hedonic.sources.stage_cache import reuse_or_build
+from hedonic.sources.tables import table_path
 
 BASE_FEATURE_COLUMNS = [
     "row_id", "year", "month_num", "quarter", "town", "flat_type", "storey_band", "floor_area_sqm",
@@ -55,3 +57,20 @@ def storey_bands_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def priced_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base features of current sales that carry a price (the training population)."""
     return base_features_job(spark, data_dir).filter(F.col("resale_price").isNotNull())
+
+
+def feature_stage_reuse_job(spark: SparkSession, data_dir: str, trial_rows: int | None = None) -> DataFrame:
+    """Base features, served from a saved table built from the same input files and options.
+
+    ``trial_rows`` limits the build to the sales with the smallest row ids (a
+    trial run); it is part of the key, so trial and full results never mix.
+    """
+    def build() -> DataFrame:
+        current = load_current_sales(spark, data_dir)
+        if trial_rows is not None:
+            current = current.orderBy("row_id").limit(trial_rows)
+        return base_features(current)
+
+    options = {"stage": "base_features", "trial_rows": trial_rows, "columns": BASE_FEATURE_COLUMNS}
+    df, _ = reuse_or_build(spark, "base_features", [table_path(data_dir, "flat_sales")], options, build)
+    return df.select(*BASE_FEATURE_COLUMNS)
