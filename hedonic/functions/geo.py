@@ -26,7 +26,8 @@ def haversine_km(lat1, lng1, lat2, lng2, decimals: int | None = 4) -> Column:
     dlat = p2 - p1
     dlng = F.radians(_col(lng2)) - F.radians(_col(lng1))
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlng / 2), 2)
-    a = F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0))
+    # Clamp without greatest/least, which would turn a null into a bound.
+    a = F.when(a < 0.0, F.lit(0.0)).when(a > 1.0, F.lit(1.0)).otherwise(a)
     d = F.lit(2 * EARTH_RADIUS_KM) * F.atan2(F.sqrt(a), F.sqrt(1 - a))
     return round_half_even(d, decimals) if decimals is not None else d
 

@@ -60,9 +60,14 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         return fallback
 
 
+# Optional override of the library's work folder (it must itself be shared).
+WORK_DIR_CONF = "spark.hedonic.workDir"
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, for this library's saved tables and models."""
-    return os.path.join(shared_dir(spark), "hedonic", *parts)
+    root = spark.conf.get(WORK_DIR_CONF, None) or os.path.join(shared_dir(spark), "hedonic")
+    return os.path.join(root, *parts)
 
 
 def fresh_work_path(spark: SparkSession, *parts: str) -> str:
