@@ -87,6 +87,11 @@ def ingest_flat_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_current_sales(spark, data_dir)
 
 
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales left out of the current table because their newest record has a malformed month."""
+    return quarantined_sales(read_table(spark, data_dir, "flat_sales"))
+
+
 def ingest_flat_sales_to(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Run the ingest and write the current table and the quarantine below ``out_dir``."""
     flat_sales = read_table(spark, data_dir, "flat_sales")

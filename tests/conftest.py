@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from hedonic.session import build_session, ensure_checkpoint_dir
+from hedonic.session import WORK_DIR_CONF, build_session, ensure_checkpoint_dir
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +14,7 @@ def spark():
         {"spark.sql.shuffle.partitions": "8", "spark.ui.enabled": "false", "spark.driver.memory": "4g"},
     )
     ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="hedonic-ckpt-"))
+    session.conf.set(WORK_DIR_CONF, tempfile.mkdtemp(prefix="hedonic-work-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
