@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hedonic.functions.geo import EARTH_RADIUS_KM, haversine_km
+from hedonic.session import reliable_checkpoint
 
 # Grid levels, given as k where a cell spans 360 / 2**k degrees. Level 15 cells
 # are about 1.2 km; each step is 8 times coarser; level 1 (180 degree cells)
@@ -93,7 +94,9 @@ def nearest_by_group(
     Locations lacking a coordinate never appear.
     """
     loc_keys = list(loc_keys)
-    locs = locations.select(*loc_keys).where(F.col(lat).isNotNull() & F.col(lng).isNotNull()).distinct()
+    # Distinct locations are materialised once: every grid level reads them.
+    locs = reliable_checkpoint(
+        locations.select(*loc_keys).where(F.col(lat).isNotNull() & F.col(lng).isNotNull()).distinct())
     pois = pois.where(F.col("p_lat").isNotNull() & F.col("p_lng").isNotNull())
     if groups is None:
         raise ValueError("pass the list of groups to search")
@@ -116,7 +119,7 @@ def nearest_by_group(
         aggs = [F.min(F.struct("km", "poi_id")).alias("best")]
         if count_within_km is not None:
             aggs.append(F.count_if(F.col("km") <= F.lit(count_within_km)).alias("n_within"))
-        found = pairs.groupBy(*pair_keys).agg(*aggs)
+        found = reliable_checkpoint(pairs.groupBy(*pair_keys).agg(*aggs))
         if last:
             ok = F.lit(True)
         else:
@@ -130,7 +133,9 @@ def nearest_by_group(
             cols.append("n_within")
         resolved_parts.append(done.select(*cols))
         if not last:
-            pending = pending.join(done.select(*pair_keys), pair_keys, "left_anti")
+            pending = reliable_checkpoint(pending.join(done.select(*pair_keys), pair_keys, "left_anti"))
+            if pending.isEmpty():
+                break
     out = resolved_parts[0]
     for part in resolved_parts[1:]:
         out = out.unionByName(part)
