@@ -16,6 +16,18 @@ BASE_FEATURE_COLUMNS = [
 ]
 
 
+def period_parts(month: F.Column) -> tuple[F.Column, F.Column]:
+    """Year and month from 'YYYY-MM'; requests may carry '2011-7' or '2014/03' (read leniently).
+
+    An impossible month ('2019-13', '') is null; for well-formed months this is
+    exactly the two integers of the label.
+    """
+    m = F.trim(month)
+    year = F.when(m.rlike(r"^[0-9]{4}"), F.substring(m, 1, 4).try_cast("int"))
+    mon = F.regexp_extract(m, r"^[0-9]{4}[^0-9]([0-9]{1,2})$", 1).try_cast("int")
+    return year, F.when(mon.between(1, 12), mon)
+
+
 def base_features(current: DataFrame, with_price: bool = True) -> DataFrame:
     """One projection over current sales (or requests); no shuffle.
 
@@ -23,8 +35,7 @@ def base_features(current: DataFrame, with_price: bool = True) -> DataFrame:
     ``(month - 1) div 3 + 1``. Without a price column (requests) the price and
     unit price are null.
     """
-    year = F.substring("month", 1, 4).cast("int")
-    month = F.substring("month", 6, 2).cast("int")
+    year, month = period_parts(F.col("month"))
     price = F.col("resale_price") if with_price else F.lit(None).cast("double")
     area = F.col("floor_area_sqm")
     return current.select(

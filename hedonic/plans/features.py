@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hedonic.functions.text import clean_flat_type, clean_town, count_char, storey_band
+from hedonic.operators.base import period_parts
 from hedonic.operators.amenities import BIN_NAMES, LINES, consolidate_stations, default_corrections, patch_cells
 from hedonic.operators.enrich import (
     COHORTS,
@@ -58,11 +59,8 @@ def _slug(text: str) -> str:
 
 
 def lenient_period(df: DataFrame) -> DataFrame:
-    """Sale year and month from ``month``, reading '2011-7' or '2014/03' too; an impossible month is null."""
-    m = F.trim(F.col("month"))
-    year = F.when(m.rlike(r"^[0-9]{4}"), F.substring(m, 1, 4).cast("int"))
-    mon = F.regexp_extract(m, r"^[0-9]{4}[^0-9]([0-9]{1,2})$", 1).try_cast("int")
-    mon = F.when(mon.between(1, 12), mon)
+    """Sale year, month and quarter, reading imperfect request months leniently."""
+    year, mon = period_parts(F.col("month"))
     return df.withColumns({"year": year, "month_num": mon, "quarter": (F.floor((mon - 1) / 3) + 1).cast("int")})
 
 
@@ -103,9 +101,8 @@ def _static_groups(amenities: DataFrame, ratings: DataFrame) -> tuple[DataFrame,
 
 
 def amenity_distances(base: DataFrame, amenities: DataFrame, ratings: DataFrame) -> DataFrame:
-    """All amenity distance columns for every row (joined back by location)."""
-    locs = base.select("row_id", F.col("latitude").alias("lat"), F.col("longitude").alias("lng"),
-                       F.col("year").alias("sale_year"))
+    """``base`` with every amenity distance column, joined on location (and sale year for stations)."""
+    locs = base.select(F.col("latitude").alias("lat"), F.col("longitude").alias("lng"), F.col("year").alias("sale_year"))
     pois, cols = _static_groups(amenities, ratings)
     static = pivot_nearest(nearest_by_group(locs, pois, ["lat", "lng"], list(cols)), ["lat", "lng"], cols)
     tcols = {"mrt": "km_mrt", "other": "km_station_other", "interchange": "km_interchange",
@@ -113,15 +110,16 @@ def amenity_distances(base: DataFrame, amenities: DataFrame, ratings: DataFrame)
     stations = station_pois(consolidate_stations(amenities))
     transit = pivot_nearest(nearest_by_group(locs, stations, ["lat", "lng", "sale_year"], list(tcols), eligible=gated),
                             ["lat", "lng", "sale_year"], tcols)
-    out = locs.join(static, ["lat", "lng"], "left").join(transit, ["lat", "lng", "sale_year"], "left")
-    return out.select("row_id", *cols.values(), *tcols.values()).withColumns(distance_bands(F.col("km_top_primary")))
+    static = static.withColumnsRenamed({"lat": "latitude", "lng": "longitude"})
+    transit = transit.withColumnsRenamed({"lat": "latitude", "lng": "longitude", "sale_year": "year"})
+    out = base.join(static, ["latitude", "longitude"], "left").join(transit, ["latitude", "longitude", "year"], "left")
+    return out.withColumns(distance_bands(F.col("km_top_primary")))
 
 
-def economic_wide(base: DataFrame, series: DataFrame) -> DataFrame:
-    """One column per (grain, indicator) with the value of the row's exact period."""
+def economic_dimensions(series: DataFrame) -> list[tuple[list[str], DataFrame]]:
+    """Per grain: join keys and a wide table with one column per indicator."""
     pairs = bounded_values(series, ["grain", "indicator"])
-    out = base.select("row_id", "year", "quarter", "month_num")
-    names = []
+    dims = []
     for grain, keys in (("annual", ["year"]), ("quarterly", ["year", "quarter"]), ("monthly", ["year", "month"])):
         inds = [i for g, i in pairs if g == grain]
         if not inds:
@@ -132,33 +130,35 @@ def economic_wide(base: DataFrame, series: DataFrame) -> DataFrame:
         if grain == "monthly":
             wide = wide.withColumnRenamed("month", "month_num")
             keys = ["year", "month_num"]
-        out = out.join(wide, keys, "left")
-        names += [f"econ_{grain}_{_slug(i)}" for i in inds]
-    return out.select("row_id", *names)
+        dims.append((keys, wide))
+    return dims
 
 
 def feature_table(spark: SparkSession, data_dir: str, rows: DataFrame, cfg: FeatureConfig = FeatureConfig(),
                   with_price: bool = True) -> DataFrame:
-    """Base features plus the configured enrichments; one row per input row."""
-    base = base_columns(rows, with_price)
-    out = base
+    """Base features plus the configured enrichments; one row per input row.
+
+    Every enrichment joins on its own key (location, subzone, period); the
+    side tables are small and broadcast, so only the location joins move sale rows.
+    """
+    out = base_columns(rows, with_price)
     if cfg.amenities:
         amenities = read_table(spark, data_dir, "amenities")
         if cfg.patch_amenities:
             amenities = patch_cells(amenities, default_corrections(amenities))
-        out = out.join(amenity_distances(base, amenities, read_table(spark, data_dir, "amenity_ratings")), "row_id", "left")
+        out = amenity_distances(out, amenities, read_table(spark, data_dir, "amenity_ratings"))
     if cfg.demographics:
         cohorts = cohort_pivot(read_table(spark, data_dir, "population"))
-        demo = base.select("row_id", "subzone").join(cohorts, "subzone", "left").select(
-            "row_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(f"pop_{c}") for c in COHORTS])
-        out = out.join(demo, "row_id", "left")
+        out = out.join(F.broadcast(cohorts), "subzone", "left").withColumns(
+            {f"pop_{c}": F.coalesce(F.col(c), F.lit(0)).cast("long") for c in COHORTS}).drop(*COHORTS)
     cells = None
     if cfg.economic:
         cells = read_table(spark, data_dir, "workbook_cells")
-        out = out.join(economic_wide(base, workbook_series(cells)), "row_id", "left")
+        for keys, wide in economic_dimensions(workbook_series(cells)):
+            out = out.join(F.broadcast(wide), keys, "left")
     if cfg.market:
         cells = cells if cells is not None else read_table(spark, data_dir, "workbook_cells")
-        out = out.join(market_enrich(base, cells), "row_id", "left")
+        out = out.join(market_enrich(out, cells), "row_id", "left")
     return out
 
 

@@ -46,3 +46,29 @@ def test_explanations_add_up_to_predictions(spark, sf_small):
         assert math.isclose(r["prediction"], pred[r["row_id"]], rel_tol=1e-9)
     imp = ens.gain_importance()
     assert abs(imp.sum() - 1) < 1e-9 and (imp >= 0).all()
+
+
+def test_knn_matches_brute_force(spark, sf_small):
+    import numpy as np
+
+    from hedonic.models import catalogue
+    from hedonic.models.design import SCALED_COLUMNS
+
+    got = {r["row_id"]: r["prediction"] for r in catalogue.knn_regression(spark, sf_small).collect()}
+    rows = single.split_design_rows(spark, sf_small).where(~F.col("is_holdout")).toPandas()
+    req = design.request_rows(spark, sf_small).toPandas()
+    lo = {c: rows[c].min() for c in SCALED_COLUMNS}
+    hi = {c: rows[c].max() for c in SCALED_COLUMNS}
+    tr = rows.dropna(subset=SCALED_COLUMNS)
+    rq = req.dropna(subset=SCALED_COLUMNS)
+
+    def scale(df):
+        return np.column_stack([(df[c].astype(float) - lo[c]) / (hi[c] - lo[c]) for c in SCALED_COLUMNS])
+
+    A, B = scale(rq), scale(tr)
+    ids, prices = tr["row_id"].to_numpy(), tr["resale_price"].to_numpy()
+    assert set(got) == set(rq["row_id"])
+    for i, rid in enumerate(rq["row_id"]):
+        d = np.sqrt(((B - A[i]) ** 2).sum(axis=1))
+        order = np.lexsort((ids, d))[:5]
+        assert math.isclose(got[rid], prices[order].mean(), rel_tol=1e-9)
