@@ -186,8 +186,15 @@ def feature_dictionary(amenities: DataFrame) -> DataFrame:
 
 
 def feature_dictionary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature name of every amenity."""
-    return feature_dictionary(read_table(spark, data_dir, "amenities"))
+    """Feature name of every amenity; the mapping (family, name, label, column) is also written as a table."""
+    from hedonic.session import work_path
+    from hedonic.sources.stage_cache import files_signature, stage_key
+    from hedonic.sources.tables import table_path
+
+    names = feature_dictionary(read_table(spark, data_dir, "amenities"))
+    key = stage_key(files_signature(spark, [table_path(data_dir, "amenities")]), {"stage": "feature_dictionary"})
+    write_feature_dictionary(names, work_path(spark, "feature_dictionary", key))
+    return names
 
 
 def write_feature_dictionary(dictionary: DataFrame, path: str) -> None:

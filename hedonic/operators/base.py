@@ -56,8 +56,8 @@ def base_features(current: DataFrame, with_price: bool = True) -> DataFrame:
 
 
 def base_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Base features of every current sale."""
-    return base_features(load_current_sales(spark, data_dir))
+    """Base features of every current sale, written as a table (reused while inputs are unchanged)."""
+    return feature_stage_reuse_job(spark, data_dir)
 
 
 def storey_bands_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def storey_bands_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def priced_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base features of current sales that carry a price (the training population)."""
-    return base_features_job(spark, data_dir).filter(F.col("resale_price").isNotNull())
+    return base_features(load_current_sales(spark, data_dir)).filter(F.col("resale_price").isNotNull())
 
 
 def feature_stage_reuse_job(spark: SparkSession, data_dir: str, trial_rows: int | None = None) -> DataFrame:

@@ -239,8 +239,15 @@ def duplicate_keys(flat_sales: DataFrame, population: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def ingest_workbook_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Economic indicator values by grain and period."""
-    return workbook_series(read_table(spark, data_dir, "workbook_cells"))
+    """Economic indicator values by grain and period, written as one table per grain and read back."""
+    from hedonic.session import work_path
+    from hedonic.sources.stage_cache import files_signature, stage_key
+    from hedonic.sources.tables import table_path
+
+    key = stage_key(files_signature(spark, [table_path(data_dir, "workbook_cells")]), {"stage": "series"})
+    path = work_path(spark, "series", key)
+    write_series(workbook_series(read_table(spark, data_dir, "workbook_cells")), path)
+    return spark.read.parquet(path).select("grain", "year", "quarter", "month", "indicator", "value")
 
 
 def period_enrich_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -182,8 +182,15 @@ def fuzzy_rank_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def place_conflation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Directory match of each food centre and mall."""
-    return place_conflation(read_table(spark, data_dir, "amenities"), read_table(spark, data_dir, "places"))
+    """Directory match of each food centre and mall, written as a table keyed by ``poi_id`` and read back."""
+    from hedonic.session import work_path
+    from hedonic.sources.stage_cache import files_signature, stage_key
+    from hedonic.sources.tables import table_path
+
+    key = stage_key(files_signature(spark, [table_path(data_dir, t) for t in ("amenities", "places")]), {"stage": "matches"})
+    path = work_path(spark, "place_matches", key)
+    write_match_table(place_conflation(read_table(spark, data_dir, "amenities"), read_table(spark, data_dir, "places")), path)
+    return spark.read.parquet(path)
 
 
 def write_match_table(matches: DataFrame, path: str) -> None:

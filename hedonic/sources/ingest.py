@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hedonic.sources.tables import SCHEMAS, read_table
+from hedonic.sources.tables import SCHEMAS, read_table, table_path
 
 # A well-formed sale month: four digits, a hyphen, a month from 01 to 12.
 MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
@@ -73,9 +73,8 @@ def write_current_sales(current: DataFrame, path: str) -> None:
     makes a rerun (after a stop, say) replace exactly the years it rewrites:
     the same input gives the same table, never doubled rows.
     """
-    spark = current.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    current.sortWithinPartitions("sale_year").write.mode("overwrite").partitionBy("sale_year").parquet(path)
+    current.sortWithinPartitions("sale_year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("sale_year").parquet(path)
 
 
 def write_quarantine(quarantine: DataFrame, path: str) -> None:
@@ -83,8 +82,17 @@ def write_quarantine(quarantine: DataFrame, path: str) -> None:
 
 
 def ingest_flat_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current sales table: latest version of each sale, malformed months left out."""
-    return load_current_sales(spark, data_dir)
+    """Current sales table: latest version of each sale, malformed months left out.
+
+    The table (partitioned by sale year) and the quarantine are written below
+    the work folder, keyed by the input files, and the table is read back; a
+    rerun after a stop rewrites the same folders, so no sale is lost or doubled.
+    """
+    from hedonic.session import work_path
+    from hedonic.sources.stage_cache import files_signature, stage_key
+
+    key = stage_key(files_signature(spark, [table_path(data_dir, "flat_sales")]), {"stage": "current_sales"})
+    return ingest_flat_sales_to(spark, data_dir, work_path(spark, "ingest", key))
 
 
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
