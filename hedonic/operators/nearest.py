@@ -10,9 +10,10 @@ on to a coarser grid; the last grid has cells so large that the block covers
 the whole globe, so every location ends resolved. No step compares all pairs.
 
 Work per location grows with the local amenity density, not with the size of
-the amenity table; the amenity side is small (fixed-size tables) and is
-broadcast by the planner from its measured size; locations are de-duplicated
-before the search and joined back afterwards.
+the amenity table. The amenity side is materialised once per search and
+counted: up to ``BROADCAST_MAX_POIS`` rows it is broadcast to every probe
+task; a larger side is joined by a shuffle on ``(group, cell)`` instead.
+Locations are de-duplicated before the search and joined back afterwards.
 """
 
 from __future__ import annotations
@@ -35,6 +36,10 @@ DEFAULT_LEVELS = (15, 12, 9, 5, 1)
 # within d + ROUND_SLACK.
 ROUND_SLACK = 0.00005
 
+# Largest amenity side (rows: one per amenity and group) shipped whole to every
+# task; about 50 bytes a row, so a few tens of MB at most.
+BROADCAST_MAX_POIS = 500_000
+
 
 def _guaranteed_radius(lat: Column, cell_deg: float) -> Column:
     """Smallest distance (km) from a point in the central cell to any point outside the 3 x 3 block.
@@ -97,7 +102,10 @@ def nearest_by_group(
     # Distinct locations are materialised once: every grid level reads them.
     locs = reliable_checkpoint(
         locations.select(*loc_keys).where(F.col(lat).isNotNull() & F.col(lng).isNotNull()).distinct())
-    pois = pois.where(F.col("p_lat").isNotNull() & F.col("p_lng").isNotNull())
+    # The amenity side is read at every level: materialise it once, and ship
+    # it whole only when its counted size is bounded.
+    pois = reliable_checkpoint(pois.where(F.col("p_lat").isNotNull() & F.col("p_lng").isNotNull()))
+    small = pois.count() <= BROADCAST_MAX_POIS
     if groups is None:
         raise ValueError("pass the list of groups to search")
     pending = locs.withColumn("grp", F.explode(F.array(*[F.lit(g) for g in groups])))
@@ -109,6 +117,8 @@ def nearest_by_group(
         last = i == len(levels) - 1
         pix, piy = _cells(F.col("p_lat"), F.col("p_lng"), cell_deg, n_lng)
         level_pois = pois.withColumns({"cx": pix, "cy": piy})
+        if small:
+            level_pois = F.broadcast(level_pois)
         lix, liy = _cells(F.col(lat), F.col(lng), cell_deg, n_lng)
         probes = pending.select(*pair_keys, F.explode(_block(lix, liy, n_lng)).alias("cell")).select(
             *pair_keys, F.col("cell.cx").alias("cx"), F.col("cell.cy").alias("cy"))
