@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from hedonic.functions.geo import haversine_km
 from hedonic.operators.nearest import ROUND_SLACK, _block, _cells
+from hedonic.session import broadcast_if_small
 from hedonic.sources.tables import read_table
 
 # A match scoring above this stops the search at the first such candidate.
@@ -93,12 +94,12 @@ def fuzzy_rank_join(school_rankings: DataFrame, schools: DataFrame) -> DataFrame
     """Give each entry's value to its best-matching school; one row per (list, school) that received one.
 
     Both inputs are fixed-size reference lists (hundreds of rows); every entry
-    is scored against every school of the broadcast school list, which is what
-    an exact best match needs.
+    is scored against every school of the school list (broadcast under the row
+    bound), which is what an exact best match needs.
     """
     entries = rankings(school_rankings).withColumn("ekey", name_key(F.col("school")))
     cand = schools.select("poi_id", name_key(F.col("name")).alias("skey"))
-    pairs = entries.crossJoin(F.broadcast(cand)).withColumn("match_score", name_score_keys(F.col("ekey"), F.col("skey")))
+    pairs = entries.crossJoin(broadcast_if_small(cand)).withColumn("match_score", name_score_keys(F.col("ekey"), F.col("skey")))
     best_w = Window.partitionBy("list_name", "entry_no").orderBy(F.desc("match_score"), F.asc("poi_id"))
     best = pairs.withColumn("r", F.row_number().over(best_w)).where(F.col("r") == 1)
     win_w = Window.partitionBy("list_name", "poi_id").orderBy(F.desc("entry_no"))

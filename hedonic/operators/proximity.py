@@ -22,6 +22,7 @@ from hedonic.operators.amenities import (
     station_known,
 )
 from hedonic.operators.nearest import nearest_by_group, pivot_nearest
+from hedonic.session import broadcast_if_small
 from hedonic.sources.ingest import load_current_sales
 from hedonic.sources.tables import read_table
 
@@ -180,11 +181,12 @@ def landmark_distances(sales: DataFrame, landmarks: DataFrame) -> DataFrame:
     """Distance from every sale to every chosen landmark: one row per (sale, landmark).
 
     The output is the full product by definition. The landmark side is a
-    filtered subset of the fixed-size amenity table and is broadcast, so each
-    sale partition pairs with it locally and no sale row is shuffled.
+    filtered subset of the fixed-size amenity table; under the row bound it is
+    broadcast, so each sale partition pairs with it locally and no sale row is
+    shuffled (beyond the bound the planner pairs the two sides by blocks).
     """
     lm = landmarks.select("poi_id", "column", F.col("lat").alias("p_lat"), F.col("lng").alias("p_lng"))
-    pairs = sales.select("row_id", "latitude", "longitude").crossJoin(F.broadcast(lm))
+    pairs = sales.select("row_id", "latitude", "longitude").crossJoin(broadcast_if_small(lm))
     return pairs.select("row_id", "poi_id", "column",
                         haversine_km(F.col("latitude"), F.col("longitude"), F.col("p_lat"), F.col("p_lng")).alias("km"))
 

@@ -36,6 +36,7 @@ from hedonic.operators.proximity import (
     school_pois,
     station_pois,
 )
+from hedonic.session import broadcast_if_small
 from hedonic.sources.ingest import load_current_sales
 from hedonic.sources.tables import read_table
 
@@ -139,7 +140,8 @@ def feature_table(spark: SparkSession, data_dir: str, rows: DataFrame, cfg: Feat
     """Base features plus the configured enrichments; one row per input row.
 
     Every enrichment joins on its own key (location, subzone, period); the
-    side tables are small and broadcast, so only the location joins move sale rows.
+    side tables (one row per subzone or period) are broadcast after a row-count
+    check, so only the location joins move sale rows.
     """
     out = base_columns(rows, with_price)
     if cfg.amenities:
@@ -149,13 +151,13 @@ def feature_table(spark: SparkSession, data_dir: str, rows: DataFrame, cfg: Feat
         out = amenity_distances(out, amenities, read_table(spark, data_dir, "amenity_ratings"))
     if cfg.demographics:
         cohorts = cohort_pivot(read_table(spark, data_dir, "population"))
-        out = out.join(F.broadcast(cohorts), "subzone", "left").withColumns(
+        out = out.join(broadcast_if_small(cohorts), "subzone", "left").withColumns(
             {f"pop_{c}": F.coalesce(F.col(c), F.lit(0)).cast("long") for c in COHORTS}).drop(*COHORTS)
     cells = None
     if cfg.economic:
         cells = read_table(spark, data_dir, "workbook_cells")
         for keys, wide in economic_dimensions(workbook_series(cells)):
-            out = out.join(F.broadcast(wide), keys, "left")
+            out = out.join(broadcast_if_small(wide), keys, "left")
     if cfg.market:
         cells = cells if cells is not None else read_table(spark, data_dir, "workbook_cells")
         out = out.join(market_enrich(out, cells), "row_id", "left")

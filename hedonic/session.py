@@ -81,3 +81,19 @@ def reliable_checkpoint(df):
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+# Default row bound for shipping a side table whole to every task.
+BROADCAST_MAX_ROWS = 500_000
+
+
+def broadcast_if_small(df, max_rows: int = BROADCAST_MAX_ROWS):
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The count is taken on the (small, reference-sized) side itself; a side
+    beyond the bound is left to the planner, which then shuffles both sides of
+    the join on its keys instead of copying the side to every task.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
