@@ -77,16 +77,12 @@ def write_current_sales(current: DataFrame, path: str) -> None:
         .partitionBy("sale_year").parquet(path)
 
 
-def write_quarantine(quarantine: DataFrame, path: str) -> None:
-    quarantine.write.mode("overwrite").parquet(path)
-
-
 def ingest_flat_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current sales table: latest version of each sale, malformed months left out.
 
-    The table (partitioned by sale year) and the quarantine are written below
-    the work folder, keyed by the input files, and the table is read back; a
-    rerun after a stop rewrites the same folders, so no sale is lost or doubled.
+    The table (partitioned by sale year, quarantine included) is written below
+    the work folder, keyed by the input files, and read back; a rerun after a
+    stop rewrites the same folders, so no sale is lost or doubled.
     """
     from hedonic.session import work_path
     from hedonic.sources.stage_cache import files_signature, stage_key
@@ -100,9 +96,38 @@ def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined_sales(read_table(spark, data_dir, "flat_sales"))
 
 
+def latest_with_period(flat_sales: DataFrame) -> DataFrame:
+    """Latest record per sale with ``sale_year``/``sale_month``; both are null when the month is malformed."""
+    latest = latest_records(flat_sales)
+    ok = valid_month(F.col("month"))
+    return with_sale_period(latest).withColumns({
+        "sale_year": F.when(ok, F.col("sale_year")),
+        "sale_month": F.when(ok, F.col("sale_month")),
+    }).select(*CURRENT_SALE_COLUMNS)
+
+
 def ingest_flat_sales_to(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Run the ingest and write the current table and the quarantine below ``out_dir``."""
-    flat_sales = read_table(spark, data_dir, "flat_sales")
-    write_current_sales(current_sales(flat_sales), f"{out_dir}/current_sales")
-    write_quarantine(quarantined_sales(flat_sales), f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/current_sales").select(*CURRENT_SALE_COLUMNS)
+    """Run the ingest below ``out_dir`` and return the current table.
+
+    One aggregation of the log feeds both outputs: the latest record of every
+    sale is written once, partitioned by sale year, and sales whose latest
+    month is malformed fall in the null-year partition, which is the
+    quarantine (see :func:`read_quarantine`). The log is shuffled once.
+    """
+    write_current_sales(latest_with_period(read_table(spark, data_dir, "flat_sales")), f"{out_dir}/latest")
+    return read_current(spark, out_dir)
+
+
+def read_current(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current table of an ingest: every year partition but the null one (pruned at the scan)."""
+    return spark.read.parquet(f"{out_dir}/latest").where(F.col("sale_year").isNotNull()).select(*CURRENT_SALE_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The quarantine of an ingest: ``row_id, month, reported_at, reason``."""
+    q = spark.read.parquet(f"{out_dir}/latest").where(F.col("sale_year").isNull())
+    return q.select(
+        "row_id", "month", "reported_at",
+        F.when(F.col("month").isNull() | (F.trim("month") == ""), F.lit("empty month"))
+        .otherwise(F.lit("malformed month")).alias("reason"),
+    )
