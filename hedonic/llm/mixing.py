@@ -18,7 +18,7 @@ from hedonic.session import reliable_checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Documents that one task pairs at the first level, and undecided ones at the levels above.
-GROUP_ROWS = 50_000
+GROUP_ROWS = 4_096
 UNIT_SCHEMA = "row_key long, source string, bucket long, size long, share double, copies int"
 
 
