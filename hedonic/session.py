@@ -45,8 +45,6 @@ def shared_dir(spark: SparkSession) -> str:
             path = os.path.dirname(path.rstrip("/"))
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-    if path.startswith("file:"):
-        path = path[len("file:"):]
     return path.rstrip("/")
 
 

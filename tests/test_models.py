@@ -41,9 +41,15 @@ def test_explanations_add_up_to_predictions(spark, sf_small):
     paths = explain_frame(rows, ens, fm.design.feature_names, "paths").groupBy("row_id").agg(F.sum("contribution").alias("s"))
     for r in paths.collect():
         assert math.isclose(r["s"], pred[r["row_id"]], rel_tol=1e-6)
-    staged_all = explain_frame(rows, ens, fm.design.feature_names, "staged", 0, None).collect()
-    for r in staged_all:
-        assert math.isclose(r["prediction"], pred[r["row_id"]], rel_tol=1e-9)
+
+    def staged(*rounds):
+        return {r["row_id"]: r["prediction"] for r in explain_frame(rows, ens, fm.design.feature_names, "staged", *rounds).collect()}
+
+    whole, first, rest, none = staged(0, None), staged(0, 7), staged(7, None), staged(100, None)
+    for row_id, value in pred.items():
+        assert math.isclose(whole[row_id], value, rel_tol=1e-9)
+        assert math.isclose(first[row_id] + rest[row_id] - ens.base_value(), value, rel_tol=1e-9)
+        assert none[row_id] == ens.base_value() > 0
     imp = ens.gain_importance()
     assert abs(imp.sum() - 1) < 1e-9 and (imp >= 0).all()
 
@@ -57,8 +63,9 @@ def test_knn_matches_brute_force(spark, sf_small):
     got = {r["row_id"]: r["prediction"] for r in catalogue.knn_regression(spark, sf_small).collect()}
     rows = single.split_design_rows(spark, sf_small).where(~F.col("is_holdout")).toPandas()
     req = design.request_rows(spark, sf_small).toPandas()
-    lo = {c: rows[c].min() for c in SCALED_COLUMNS}
-    hi = {c: rows[c].max() for c in SCALED_COLUMNS}
+    every = single.split_design_rows(spark, sf_small).toPandas()
+    lo = {c: every[c].min() for c in SCALED_COLUMNS}
+    hi = {c: every[c].max() for c in SCALED_COLUMNS}
     tr = rows.dropna(subset=SCALED_COLUMNS)
     rq = req.dropna(subset=SCALED_COLUMNS)
 
@@ -72,3 +79,33 @@ def test_knn_matches_brute_force(spark, sf_small):
         d = np.sqrt(((B - A[i]) ** 2).sum(axis=1))
         order = np.lexsort((ids, d))[:5]
         assert math.isclose(got[rid], prices[order].mean(), rel_tol=1e-9)
+
+
+def test_ols_with_categories_matches_numpy(spark):
+    import numpy as np
+
+    from hedonic.models.design import fit_category_index
+    from hedonic.models.linear import ols_hc1
+
+    rng = np.random.default_rng(0)
+    x, kind = rng.normal(size=400), rng.integers(0, 3, 400)
+    y = 2 + 3 * x + np.array([0.0, 5.0, -4.0])[kind] + rng.normal(size=400) * (1 + np.abs(x))
+    rows = spark.createDataFrame([(float(a), "abc"[k], float(b)) for a, k, b in zip(x, kind, y)], "x double, kind string, y double")
+    indexer = fit_category_index(rows, ["kind"])
+    fit = ols_hc1(indexer.transform(rows), ["x"], "y", {"kind": indexer.labelsArray[0]})
+    Z = np.column_stack([np.ones(400), x, kind == 1, kind == 2])
+    inverse = np.linalg.inv(Z.T @ Z)
+    coef = inverse @ Z.T @ y
+    error = (y - Z @ coef)[:, None] * Z
+    robust = np.sqrt(np.diag(400 / 396 * inverse @ (error.T @ error) @ inverse))
+    assert fit["terms"] == ["intercept", "x", "kind=b", "kind=c"] and fit["n"] == 400
+    assert np.allclose(fit["coef"], coef) and np.allclose(fit["se"], robust)
+
+
+def test_gaps_are_filled_and_flagged(spark):
+    from hedonic.models.catalogue import fill_gaps
+
+    rows = spark.createDataFrame([(1.0, None, 5), (3.0, None, None)], "a double, b double, c int")
+    filled, usable = fill_gaps(rows, ["a", "b", "c"])
+    assert usable == {"a": ["a"], "c": ["c", "c_missing"]}
+    assert [(r.c, r.c_missing) for r in filled.orderBy("a").collect()] == [(5.0, 0.0), (5.0, 1.0)]
