@@ -110,6 +110,12 @@ def nearest_by_group(
         raise ValueError("pass the list of groups to search")
     pending = locs.withColumn("grp", F.explode(F.array(*[F.lit(g) for g in groups])))
     pair_keys = loc_keys + ["grp"]
+    # Without any eligible POI a pair would pass through all levels in vain, so such pairs go first.
+    kinds = [key for key in pair_keys if key not in (lat, lng)]
+    able = pending.select(*kinds).distinct().join(pois, "grp")
+    if eligible is not None:
+        able = able.where(eligible(able))
+    pending = pending.join(able.select(*kinds).distinct(), kinds, "left_semi")
     resolved_parts = []
     for i, k in enumerate(levels):
         n_lng = 2 ** k

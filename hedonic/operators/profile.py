@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from hedonic.functions.text import clean_flat_type, clean_town, storey_band
 from hedonic.operators.base import base_features, priced_base
+from hedonic.session import broadcast_if_small, reliable_checkpoint
 from hedonic.sources.ingest import CURRENT_SALE_COLUMNS, load_current_sales
 from hedonic.sources.tables import read_table
 
@@ -63,7 +64,7 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
         group, "n", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"), F.col("qs")[2].alias("q3"))
     lo = F.col("q1") - IQR_FENCE * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + IQR_FENCE * (F.col("q3") - F.col("q1"))
-    joined = df.select(group, value).join(q, group)
+    joined = df.select(group, value).join(broadcast_if_small(reliable_checkpoint(q)), group)
     v = F.col(value)
     return joined.groupBy(group, "n", "q1", "median", "q3").agg(
         F.min(F.when(v >= lo, v)).alias("lower_whisker"),
@@ -187,7 +188,7 @@ def domain_summary(df: DataFrame, numeric: list[str], categorical: list[str]) ->
 def extreme_rows(df: DataFrame, group: str, value: str, extra: list[str]) -> DataFrame:
     """All rows tied at the group's minimum ``value``."""
     mins = df.groupBy(group).agg(F.min(value).alias("__min"))
-    return df.join(mins, group).where(F.col(value) == F.col("__min")).select("row_id", group, value, *extra)
+    return df.join(broadcast_if_small(reliable_checkpoint(mins)), group).where(F.col(value) == F.col("__min")).select("row_id", group, value, *extra)
 
 
 def seeded_uniform(seed: int, purpose: str, key: Column) -> Column:

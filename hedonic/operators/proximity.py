@@ -48,8 +48,16 @@ def poi_rows(df: DataFrame, group: F.Column, extra: Sequence[str] = ()) -> DataF
 
 
 def attach(sales_locs: DataFrame, per_location: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join location-level results back to every sale (sales without coordinates are kept)."""
-    return sales_locs.join(per_location, list(keys), "left")
+    """Join location-level results back to every sale.
+
+    Sales that lack a key, such as those without coordinates, are kept but never
+    shuffled: they would all meet in one task.
+    """
+    complete = F.lit(True)
+    for key in keys:
+        complete = complete & F.col(key).isNotNull()
+    found = sales_locs.where(complete).join(per_location, list(keys), "left")
+    return found.unionByName(sales_locs.where(~complete), allowMissingColumns=True)
 
 
 def _families_features(sales: DataFrame, pois: DataFrame, columns: dict[str, str], keys=LOC, eligible=None) -> DataFrame:

@@ -28,6 +28,7 @@ from hedonic.operators.enrich import (
 from hedonic.operators.nearest import nearest_by_group, pivot_nearest
 from hedonic.operators.proximity import (
     COMMERCIAL_KINDS,
+    attach,
     distance_bands,
     food_centre_pois,
     gated,
@@ -113,7 +114,7 @@ def amenity_distances(base: DataFrame, amenities: DataFrame, ratings: DataFrame)
                             ["lat", "lng", "sale_year"], tcols)
     static = static.withColumnsRenamed({"lat": "latitude", "lng": "longitude"})
     transit = transit.withColumnsRenamed({"lat": "latitude", "lng": "longitude", "sale_year": "year"})
-    out = base.join(static, ["latitude", "longitude"], "left").join(transit, ["latitude", "longitude", "year"], "left")
+    out = attach(attach(base, static, ["latitude", "longitude"]), transit, ["latitude", "longitude", "year"])
     return out.withColumns(distance_bands(F.col("km_top_primary")))
 
 
