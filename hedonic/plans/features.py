@@ -11,12 +11,13 @@ from __future__ import annotations
 import re
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hedonic.functions.geo import haversine_km
 from hedonic.functions.text import clean_flat_type, clean_town, count_char, storey_band
 from hedonic.operators.base import period_parts
-from hedonic.operators.amenities import BIN_NAMES, LINES, consolidate_stations, default_corrections, patch_cells
+from hedonic.operators.amenities import BIN_NAMES, LINES, consolidate_stations, default_corrections, patch_cells, select_landmarks
 from hedonic.operators.enrich import (
     COHORTS,
     MARKET_COLUMNS,
@@ -44,13 +45,20 @@ from hedonic.sources.tables import read_table
 
 @dataclass(frozen=True)
 class FeatureConfig:
-    """Which side inputs enter the feature table."""
+    """Which side inputs enter the feature table, and which columns it keeps.
+
+    ``landmarks`` adds a distance column ``lm_<feature name>`` per landmark amenity.
+    ``columns`` cuts the table to the named columns, besides row_id and resale_price;
+    by default all stay.
+    """
 
     amenities: bool = True
     demographics: bool = True
     economic: bool = True
     market: bool = False
     patch_amenities: bool = True
+    landmarks: bool = True
+    columns: tuple[str, ...] = ()
 
     def as_dict(self) -> dict:
         return asdict(self)
@@ -118,6 +126,14 @@ def amenity_distances(base: DataFrame, amenities: DataFrame, ratings: DataFrame)
     return out.withColumns(distance_bands(F.col("km_top_primary")))
 
 
+def landmark_columns(amenities: DataFrame, ratings: DataFrame) -> dict[str, Column]:
+    """Distance from a row's location to each landmark, by column name; landmarks are a part of the fixed amenity table."""
+    places = select_landmarks(amenities, ratings).join(amenities.select("poi_id", "lat", "lng"), "poi_id")
+    found = places.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select("column", "lat", "lng").collect()
+    here = F.col("latitude"), F.col("longitude")
+    return {f"lm_{r['column']}": haversine_km(*here, F.lit(r["lat"]), F.lit(r["lng"])) for r in sorted(found)}
+
+
 def economic_dimensions(series: DataFrame) -> list[tuple[list[str], DataFrame]]:
     """Per grain: join keys and a wide table with one column per indicator."""
     pairs = bounded_values(series, ["grain", "indicator"])
@@ -149,7 +165,10 @@ def feature_table(spark: SparkSession, data_dir: str, rows: DataFrame, cfg: Feat
         amenities = read_table(spark, data_dir, "amenities")
         if cfg.patch_amenities:
             amenities = patch_cells(amenities, default_corrections(amenities))
-        out = amenity_distances(out, amenities, read_table(spark, data_dir, "amenity_ratings"))
+        ratings = read_table(spark, data_dir, "amenity_ratings")
+        out = amenity_distances(out, amenities, ratings)
+        if cfg.landmarks:
+            out = out.withColumns(landmark_columns(amenities, ratings))
     if cfg.demographics:
         cohorts = cohort_pivot(read_table(spark, data_dir, "population"))
         out = out.join(broadcast_if_small(cohorts), "subzone", "left").withColumns(
@@ -162,7 +181,11 @@ def feature_table(spark: SparkSession, data_dir: str, rows: DataFrame, cfg: Feat
     if cfg.market:
         cells = cells if cells is not None else read_table(spark, data_dir, "workbook_cells")
         out = out.join(market_enrich(out, cells), "row_id", "left")
-    return out
+    kept = {"row_id", "resale_price", *cfg.columns}
+    unknown = sorted(kept - set(out.columns))
+    if unknown:
+        raise ValueError(f"no such feature columns: {unknown}")
+    return out.select(*[c for c in out.columns if c in kept]) if cfg.columns else out
 
 
 def feature_columns(df: DataFrame) -> list[str]:
