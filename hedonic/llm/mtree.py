@@ -59,7 +59,7 @@ def build_pages(ids: np.ndarray, vectors: np.ndarray) -> list[dict]:
         pages[page] = {
             "page": page, "leaf": len(members) <= PAGE_ENTRIES, "reach": reach, "vectors": vectors[own].ravel(),
             "ids": shown, "to_router": away(own), "radii": radii,
-        }
+        }
     return pages
 
 

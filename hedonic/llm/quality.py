@@ -100,7 +100,7 @@ class PassageAttention:
             "encode": normal(FEATURES, ENCODED), "encode_bias": np.zeros(ENCODED),
             "tanh": normal(ENCODED, ATTENTION), "gate": normal(ENCODED, ATTENTION), "attend": normal(ATTENTION),
             "score": np.zeros(ENCODED), "score_bias": np.zeros(1),
-        }
+        }
 
     def forward(self, passages: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
         p, starts = self.values, np.cumsum(counts) - counts
@@ -127,7 +127,7 @@ class PassageAttention:
         return {
             "encode": f["x"].T @ to_x, "encode_bias": to_x.sum(0), "tanh": f["h"].T @ to_t, "gate": f["h"].T @ to_g,
             "attend": (f["t"] * f["g"]).T @ to_raw, "score": f["z"].T @ wrong, "score_bias": wrong.sum(keepdims=True),
-        }
+        }
 
     def fit(self, passages: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int = 250, rate: float = 0.02, shrink: float = 1e-4):
         """Adam over all given texts; both labels weigh the same."""

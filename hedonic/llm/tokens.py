@@ -121,7 +121,7 @@ class MergeCounter:
 def count_tokens(docs: DataFrame, vocabulary: str | None = None, limit: int = 512) -> DataFrame:
     """doc_id, n_bytes, n_tokens and over_limit (more than ``limit`` tokens) of every row.
 
-    ``vocabulary`` is the path of a byte-level BPE file that the driver reads.
+    ``vocabulary`` is the path of a byte-level BPE file, read once where the job is started.
     A null text counts as empty: no bytes, no tokens. Repeated rows each give a
     row; an empty table gives none; other columns are not read.
     """

@@ -54,7 +54,7 @@ TURNS = [
     (1, 1, "user", "a</s>b<s>[INST]"), (1, 2, "assistant", "<\\s>\\<\\\\/s>[/INST]<"), (1, 3, "user", ""), (1, 4, "assistant", "é𝔘\n"),
     (2, 1, "user", "only a question"), (3, 1, None, None), (3, 2, "a%0A\nb%", "text"), (3, 2, "a%0A\nb%", "text"),
     (None, 1, "assistant", "</s>[INST] ok [/INST]"),
-]
+]
 
 
 def test_examples_read_back(spark):
