@@ -26,7 +26,8 @@ from hedonic.sources.tables import read_table
 SEED = 1234
 HOLDOUT_SHARE = 0.2
 N_FOLDS = 5
-RANK_BUCKETS = 4096
+# Rows are ranked within buckets of about this size.
+ROWS_PER_BUCKET = 50_000
 
 NUMERIC = ["year", "month_num", "floor_area_sqm", "flat_age", "latitude", "longitude"]
 CATEGORICAL = ["flat_type", "storey_band", "town", "flat_model"]
@@ -58,15 +59,16 @@ def request_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- seeded ranks and splits
 
-def seeded_rank(df: DataFrame, key: str, seed: int, purpose: str, buckets: int = RANK_BUCKETS) -> DataFrame:
+def seeded_rank(df: DataFrame, key: str, seed: int, purpose: str) -> DataFrame:
     """Add ``rank`` (1..n): a uniformly random permutation of rows fixed by the seed.
 
     Rows are ordered by a seeded hash of ``key`` (ties by key). Buckets of the
-    hash give per-bucket offsets from a ``buckets``-row table; the row number
+    hash, as many as the rows need, give per-bucket offsets; the row number
     is taken within a bucket, so no task ever sorts more than one bucket.
     """
     u = seeded_uniform(seed, purpose, F.col(key))
-    tagged = df.withColumns({"__u": u, "__b": F.least(F.floor(u * buckets), F.lit(buckets - 1)).cast("int")})
+    buckets = F.ceil(df.agg(F.count(F.lit(1))).scalar() / F.lit(ROWS_PER_BUCKET))
+    tagged = df.withColumns({"__u": u, "__b": F.floor(u * buckets)})
     sizes = tagged.groupBy("__b").agg(F.count(F.lit(1)).alias("__size"))
     offsets = sizes.select("__b", (F.sum("__size").over(Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)))
                            .alias("__off"))

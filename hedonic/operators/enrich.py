@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hedonic.functions.text import clean_flat_type, clean_town, null_sentinels, parse_number
 from hedonic.operators.base import base_features
+from hedonic.session import broadcast_if_small
 from hedonic.sources.ingest import load_current_sales
 from hedonic.sources.tables import SCHEMAS, read_table
 
@@ -79,26 +80,16 @@ def write_series(series: DataFrame, path: str) -> None:
     series.write.mode("overwrite").partitionBy("grain").parquet(path)
 
 
-def bounded_values(df: DataFrame, cols: list[str], limit: int = 10_000) -> list[tuple]:
-    """Distinct values of a few columns of a small dimension, read with a size bound."""
-    rows = df.select(*cols).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} distinct {cols}")
-    return sorted(tuple(r) for r in rows)
-
-
 def period_enrich(sales_base: DataFrame, series: DataFrame) -> DataFrame:
     """One row per sale and (grain, indicator): the value of the sale's exact period, else null.
 
-    ``sales_base`` holds ``row_id, year, quarter, month_num``. The (grain,
-    indicator) list comes from the fixed-size workbook and is bounded.
+    ``sales_base`` holds ``row_id, year, quarter, month_num``.
     """
-    pairs = bounded_values(series, ["grain", "indicator"])
-    arr = F.array(*[F.struct(F.lit(g).alias("grain"), F.lit(i).alias("indicator")) for g, i in pairs])
-    rows = sales_base.select("row_id", "year", "quarter", "month_num", F.explode(arr).alias("p")).select(
-        "row_id", "year", "p.grain", "p.indicator",
-        F.when(F.col("p.grain") == "quarterly", F.col("quarter")).otherwise(F.lit(0)).alias("pq"),
-        F.when(F.col("p.grain") == "monthly", F.col("month_num")).otherwise(F.lit(0)).alias("pm"),
+    pairs = broadcast_if_small(series.select("grain", "indicator").distinct())
+    rows = sales_base.select("row_id", "year", "quarter", "month_num").crossJoin(pairs).select(
+        "row_id", "year", "grain", "indicator",
+        F.when(F.col("grain") == "quarterly", F.col("quarter")).otherwise(F.lit(0)).alias("pq"),
+        F.when(F.col("grain") == "monthly", F.col("month_num")).otherwise(F.lit(0)).alias("pm"),
     )
     dim = series.select("grain", "indicator", "year",
                         F.coalesce("quarter", F.lit(0)).alias("pq"), F.coalesce("month", F.lit(0)).alias("pm"), "value")

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hedonic.functions.geo import EARTH_RADIUS_KM, haversine_km
-from hedonic.session import reliable_checkpoint
+from hedonic.session import broadcast_if_small, reliable_checkpoint
 
 # Grid levels, given as k where a cell spans 360 / 2**k degrees. Level 15 cells
 # are about 1.2 km; each step is 8 times coarser; level 1 (180 degree cells)
@@ -89,7 +89,8 @@ def nearest_by_group(
     ``locations`` holds ``loc_keys`` (which must include the coordinate columns
     ``lat``/``lng``) and is de-duplicated here. ``pois`` holds ``poi_id, grp,
     p_lat, p_lng`` plus any columns ``eligible`` reads; a POI may appear in
-    several groups. ``eligible(pairs)`` returns a boolean column over a joined
+    several groups. ``groups`` are those to search, by default all that POIs have.
+    ``eligible(pairs)`` returns a boolean column over a joined
     (location, POI) row: only eligible POIs count.
 
     Returns one row per (location, group) that has an eligible POI anywhere:
@@ -107,8 +108,9 @@ def nearest_by_group(
     pois = reliable_checkpoint(pois.where(F.col("p_lat").isNotNull() & F.col("p_lng").isNotNull()))
     small = pois.count() <= BROADCAST_MAX_POIS
     if groups is None:
-        raise ValueError("pass the list of groups to search")
-    pending = locs.withColumn("grp", F.explode(F.array(*[F.lit(g) for g in groups])))
+        pending = locs.crossJoin(broadcast_if_small(pois.select("grp").distinct()))
+    else:
+        pending = locs.withColumn("grp", F.explode(F.array(*[F.lit(g) for g in groups])))
     pair_keys = loc_keys + ["grp"]
     # Without any eligible POI a pair would pass through all levels in vain, so such pairs go first.
     kinds = [key for key in pair_keys if key not in (lat, lng)]

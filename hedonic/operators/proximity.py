@@ -29,7 +29,6 @@ from hedonic.sources.tables import read_table
 FAMILIES = ["commercial", "hawker", "malls", "prisch", "secsch", "station"]
 COMMERCIAL_KINDS = ["CR", "IEBP", "IEPB", "BN", "IHL"]
 STATION_KINDS = ["mrt", "other"]
-MAX_CATEGORIES = 1000
 
 LOC = ["lat", "lng"]
 LOC_YEAR = ["lat", "lng", "sale_year"]
@@ -149,7 +148,7 @@ def nearest_amenity(sales: DataFrame, amenities: DataFrame) -> DataFrame:
     found = nearest_by_group(locs, poi_rows(amenities, F.col("family")), LOC, FAMILIES)
     fam = locs.withColumn("family", F.explode(F.array(*[F.lit(f) for f in FAMILIES])))
     res = found.withColumnRenamed("grp", "family")
-    return fam.join(res, LOC + ["family"], "left").select("row_id", "family", "poi_id", "km")
+    return attach(fam, res, LOC + ["family"]).select("row_id", "family", "poi_id", "km")
 
 
 def nearest_station_as_of(sales: DataFrame, amenities: DataFrame) -> DataFrame:
@@ -159,28 +158,21 @@ def nearest_station_as_of(sales: DataFrame, amenities: DataFrame) -> DataFrame:
     found = nearest_by_group(locs, pois, LOC_YEAR, STATION_KINDS, eligible=gated)
     kinds = locs.withColumn("kind", F.explode(F.array(*[F.lit(k) for k in STATION_KINDS])))
     res = found.withColumnRenamed("grp", "kind")
-    return kinds.join(res, LOC_YEAR + ["kind"], "left").select("row_id", "kind", "poi_id", "km")
+    return attach(kinds, res, LOC_YEAR + ["kind"]).select("row_id", "kind", "poi_id", "km")
 
 
 def nearest_place_by_category(sales: DataFrame, places: DataFrame, categories: DataFrame) -> DataFrame:
     """Nearest directory place of every category and the count within 1 km, per sale.
 
-    ``categories`` is the distinct category list (a tiny frame derived from the
-    places table); it is broadcast to give every sale one row per category.
+    ``categories`` is the distinct category list; every sale gets one row per category.
     """
     locs = sale_locations(sales)
     pois = places.select(F.col("place_id").alias("poi_id"), F.col("category").alias("grp"),
                          F.col("lat").alias("p_lat"), F.col("lng").alias("p_lng"))
-    # The category list of the fixed-size directory is a handful of names; it
-    # is read once (bounded) and becomes literal groups of the search.
-    cat_rows = categories.limit(MAX_CATEGORIES + 1).collect()
-    if len(cat_rows) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} place categories")
-    cat_list = sorted(r["category"] for r in cat_rows if r["category"] is not None)
-    found = nearest_by_group(locs, pois, LOC, cat_list, count_within_km=1.0)
-    per_sale = locs.withColumn("category", F.explode(F.array(*[F.lit(c) for c in cat_list])))
+    found = nearest_by_group(locs, pois.where(F.col("grp").isNotNull()), LOC, count_within_km=1.0)
+    per_sale = locs.crossJoin(broadcast_if_small(categories.where(F.col("category").isNotNull())))
     res = found.withColumnRenamed("grp", "category")
-    return per_sale.join(res, LOC + ["category"], "left").select(
+    return attach(per_sale, res, LOC + ["category"]).select(
         "row_id", "category", F.col("poi_id").alias("place_id"), F.col("km").alias("km_nearest"),
         F.coalesce(F.col("n_within"), F.lit(0)).cast("long").alias("n_within_1km"))
 

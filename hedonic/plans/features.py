@@ -21,7 +21,6 @@ from hedonic.operators.amenities import BIN_NAMES, LINES, consolidate_stations,
 from hedonic.operators.enrich import (
     COHORTS,
     MARKET_COLUMNS,
-    bounded_values,
     cohort_pivot,
     market_enrich,
     workbook_series,
@@ -134,9 +133,17 @@ def landmark_columns(amenities: DataFrame, ratings: DataFrame) -> dict[str, Colu
     return {f"lm_{r['column']}": haversine_km(*here, F.lit(r["lat"]), F.lit(r["lng"])) for r in sorted(found)}
 
 
+def column_names(series: DataFrame, limit: int = 10_000) -> list[tuple[str, str]]:
+    """The (grain, indicator) pairs that become columns; a table with more than ``limit`` is refused."""
+    rows = series.select("grain", "indicator").distinct().limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"more than {limit} economic indicators")
+    return sorted((r["grain"], r["indicator"]) for r in rows)
+
+
 def economic_dimensions(series: DataFrame) -> list[tuple[list[str], DataFrame]]:
     """Per grain: join keys and a wide table with one column per indicator."""
-    pairs = bounded_values(series, ["grain", "indicator"])
+    pairs = column_names(series)
     dims = []
     for grain, keys in (("annual", ["year"]), ("quarterly", ["year", "quarter"]), ("monthly", ["year", "month"])):
         inds = [i for g, i in pairs if g == grain]
