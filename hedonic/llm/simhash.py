@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
@@ -40,16 +40,18 @@ def fingerprint(text: str, shingle: int) -> int:
     return int(np.packbits(2 * ones > len(hashes)).view(">i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """doc_id and fingerprint (as a signed number) of every row."""
+def fingerprints(docs: DataFrame, shingle: int, *others: Column) -> DataFrame:
+    """doc_id, ``others`` and fingerprint (as a signed number) of every row."""
+    rows = docs.select("doc_id", *others, F.coalesce("text", F.lit("")).alias("text"))
+    out = T.StructType([*rows.schema.fields[:-1], T.StructField("fingerprint", T.LongType())])
+    names = out.names
 
     def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([fingerprint(t.as_py(), shingle) for t in batch["text"]], pa.int64())
-            yield pa.record_batch([batch["doc_id"], found], names=["doc_id", "fingerprint"])
+            *kept, texts = batch.columns
+            yield pa.record_batch([*kept, pa.array([fingerprint(t.as_py(), shingle) for t in texts], pa.int64())], names=names)
 
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(of_texts, T.StructType([rows.schema["doc_id"], T.StructField("fingerprint", T.LongType())]))
+    return rows.mapInArrow(of_texts, out)
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -141,6 +143,13 @@ def near_links(codes: DataFrame, most_bits: int) -> DataFrame:
     return dealt.groupBy("turn", "task").applyInPandas(linked, "a long, b long")
 
 
+def with_roots(first: DataFrame, most_bits: int) -> DataFrame:
+    """``first``, which has a row per distinct fingerprint, with the root of each one's group."""
+    roots = connect(near_links(first.select("fingerprint"), most_bits))
+    placed = first.join(roots, first["fingerprint"] == roots["node"], "left")
+    return placed.select(*(first[c] for c in first.columns), F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = 2) -> DataFrame:
     """doc_id, fingerprint (16 hexadecimal digits) and component_id of every row.
 
@@ -153,10 +162,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = 2) -> Da
     """
     marked = reliable_checkpoint(fingerprints(docs, shingle))
     first = reliable_checkpoint(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = connect(near_links(first.select("fingerprint"), most_bits))
-    placed = first.join(roots, first["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-    )
+    placed = with_roots(first, most_bits)
     named = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
     component = placed.join(named, "root").select("fingerprint", "component_id")
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
@@ -164,17 +170,23 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = 2) -> Da
 
 
 def one_per_group(docs: DataFrame, shingle: int = 3, most_bits: int = 2) -> DataFrame:
-    """The rows of ``docs`` that stay, with all columns: of each group of near duplicates the smallest doc_id.
+    """One row of each group of near duplicates, with all columns of ``docs``.
 
-    An id stands for one document, so of repeated rows one stays, too.
+    The row with the smallest doc_id stays; rows without an id come last, and a
+    checksum of the whole row decides between equal ids. Rows that share an id, or
+    have none, but differ in text are in groups of their own, so each group keeps one.
     """
-    found = near_duplicates(docs, shingle, most_bits)
-    staying = found.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("n_rows"))
-    staying = reliable_checkpoint(staying.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("staying_id"), "n_rows"))
-    single, repeated = (
-        docs.join(staying.where(which), docs["doc_id"].eqNullSafe(F.col("staying_id")), "left_semi") for which in ("n_rows = 1", "n_rows > 1")
-    )
-    return single.unionByName(repeated.dropDuplicates(["doc_id"]))
+    checksum = F.md5(F.to_json("row"))
+    rows = docs.select(F.struct("*").alias("row"))
+    marked = fingerprints(rows.select("row.doc_id", "row.text", "row"), shingle, checksum.alias("checksum"))
+    equal = marked.groupBy("fingerprint", "doc_id", "checksum").agg(F.count("*").alias("n_rows"))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "checksum", "n_rows")
+    first = reliable_checkpoint(equal.groupBy("fingerprint").agg(F.min(order).alias("first")))
+    staying = with_roots(first, most_bits).groupBy("root").agg(F.min("first").alias("first"))
+    staying = reliable_checkpoint(staying.select("first.checksum", "first.n_rows"))
+    summed = rows.withColumn("checksum", checksum)
+    single, repeated = (summed.join(staying.where(which), "checksum", "left_semi") for which in ("n_rows = 1", "n_rows > 1"))
+    return single.unionByName(repeated.dropDuplicates(["checksum"])).select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,6 +146,15 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_each_group_keeps_a_row_whatever_its_ids(spark):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(50)) for name in "abcd")
+    rows = [(5, a), (9, a), (2, b), (5, b), (None, b), (None, c), (None, c), (None, d), (7, d), (None, "alone")]
+    docs = documents(spark, [(i, t, "s") for i, t in rows])
+    expected = Counter([(5, a), (2, b), (None, c), (7, d), (None, "alone")])
+    assert Counter((r.doc_id, r.text) for r in one_per_group(docs).collect()) == expected
+    assert one_per_group(docs.limit(0)).count() == 0
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (7, 7), (102, 101)]
     found = {r.node: r.root for r in connect(spark.createDataFrame(links, "a long, b long")).collect()}
