@@ -98,6 +98,16 @@ def test_licenses_are_found_in_long_and_changed_texts(spark):
     assert scan_licenses(odd_documents(spark)).count() == 0
 
 
+def test_whole_licenses_and_headers_are_told_apart(spark):
+    notices = license_notices()
+    names = ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Zlib", "BSL-1.0", "Unlicense", "CC0-1.0", "Apache-2.0", "MPL-2.0", "EPL-1.0", "EPL-2.0"]
+    names += [f"{name}-or-later" for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0")]
+    rows = [(i, f"before it {notices[name]} after it", "s") for i, name in enumerate(names)]
+    found = scan_licenses(documents(spark, rows)).collect()
+    assert sorted((r.doc_id, r.license, r.coverage) for r in found) == [(i, name, 1.0) for i, name in enumerate(names)]
+    assert "WITHOUT WARRANTY OF ANY KIND" in notices["MIT"]
+
+
 def plain_fingerprint(text):
     words = "".join(c.lower() if "A" <= c <= "Z" else c for c in text).encode().split()
     shingles = [b" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
