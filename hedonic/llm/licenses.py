@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WORD = re.compile(r"\w+")
+SHORT = 20  # words; a shorter notice must name its license exactly
+COMMON = frozenset("a is licensed released terms the this under version work".split())  # these name no license
 
 
 def license_notices() -> dict[str, str]:
@@ -67,12 +69,21 @@ def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
+def names_license(pairs: list[tuple[int, int]], template: list[str]) -> bool:
+    """True if all words that name the license are matched, without other words of the text between them."""
+    naming = {j for j, word in enumerate(template) if word not in COMMON}
+    places = [i for i, j in pairs if j >= min(naming, default=0)]
+    return naming <= {j for _, j in pairs} and places[-1] - places[0] < len(places)
+
+
 def passages(words: list[str], places: dict[str, list[int]], template: list[str], least: float) -> Iterator[tuple[int, int, int]]:
     """(matched words, first place, place after the last) of each passage that covers enough of a template.
 
     A passage with coverage of ``least`` misses few template words, so it holds one of
     any larger number of them. The passages around all places of the rarest ones are
-    aligned; each may have a quarter more words than the template.
+    aligned; each may have a quarter more words than the template. In a template of
+    few words, the one that is missing or added can name another license, so there
+    the naming words must match exactly.
     """
     size = len(template)
     needed = max(1, math.ceil(least * size))
@@ -81,7 +92,7 @@ def passages(words: list[str], places: dict[str, list[int]], template: list[str]
     for start in sorted({i - j for j in rarest for i in places.get(template[j], ())}):
         low = max(0, start - slack)
         pairs = align(words[low : start + size + slack], template)
-        if len(pairs) >= needed:
+        if len(pairs) >= needed and (size >= SHORT or names_license(pairs, template)):
             yield len(pairs), low + pairs[0][0], low + pairs[-1][0] + 1
 
 

@@ -108,6 +108,27 @@ def test_whole_licenses_and_headers_are_told_apart(spark):
     assert "WITHOUT WARRANTY OF ANY KIND" in notices["MIT"]
 
 
+def test_short_notices_name_their_license_exactly(spark):
+    gnu = "This work is licensed under the GNU General Public License, version"
+    expected = {
+        "Released under the MIT License.": ["MIT notice"],
+        "Released under MIT License": ["MIT notice"],
+        "Released under the BSD License": [],
+        "Released under the MIT-0 License": [],
+        f"{gnu} 3.": ["GPL-3.0 notice"],
+        f"{gnu} 2.": [],
+        "Licensed under the Apache License 2.0": ["Apache-2.0 notice"],
+        "Licensed under the Apache License, Version 1.1": [],
+        "Licensed under CC BY 4.0. Licensed under CC BY 4.0.": ["CC-BY-4.0 notice"] * 2,
+        "Licensed under CC BY-ND 4.0": [],
+        "Licensed under CC BY 3.0": [],
+    }
+    known = {name: license_notices()[name] for name in ("MIT notice", "GPL-3.0 notice", "Apache-2.0 notice", "CC-BY-4.0 notice")}
+    docs = documents(spark, [(i, f"some words {text} and more", "s") for i, text in enumerate(expected)])
+    found = Counter((r.doc_id, r.license) for r in scan_licenses(docs, known).collect())
+    assert found == Counter((i, name) for i, names in enumerate(expected.values()) for name in names)
+
+
 def plain_fingerprint(text):
     words = "".join(c.lower() if "A" <= c <= "Z" else c for c in text).encode().split()
     shingles = [b" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
