@@ -15,10 +15,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Colum
     """text and label (0 or 1) of at most ``most`` labelled documents, picked evenly by a hash of the id.
 
     ``learn`` tells from doc_id which labels may be used. Rows without an id or a
-    label are left out; of several labels for one id the largest counts. The picked
-    ids are few enough to send to every task, so the texts are not shuffled.
+    label are left out; of several labels for one id the largest counts, and of several
+    texts the last in string order. The picked ids are few enough to send to every
+    task, so only their texts are shuffled.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull() & learn)
     picked = known.groupBy("doc_id").agg(F.max(label).cast("int").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.join(F.broadcast(picked), "doc_id").select("text", "label")
+    found = texts.join(F.broadcast(picked), "doc_id")
+    return found.groupBy("doc_id").agg(F.max("text").alias("text"), F.first("label").alias("label")).select("text", "label")

@@ -5,8 +5,10 @@ import random
 
 import numpy as np
 import pytest
-from corpus import odd_documents
+from corpus import documents, odd_documents
+from pyspark.sql import functions as F
 
+from hedonic.llm.labels import labelled_sample
 from hedonic.llm.mtree import build_pages, search_pages, top_embeddings, top_k_by_tree
 from hedonic.llm.onebit import nearest_by_codes, nearest_embeddings
 from hedonic.llm.quality import PassageAttention, measure_passages, score_document_quality, score_quality
@@ -129,3 +131,10 @@ def test_odd_vectors(spark):
     exact = results(top_k_by_tree(vectors, every=100, k=5).collect())
     assert exact == {0: [(1, 524288), (9, 524288), (4, 0)]}
     assert nearest_by_codes(vectors.limit(0), 1, 5).count() == top_k_by_tree(vectors.limit(0), 1, 5).count() == 0
+
+
+def test_sample_has_one_text_per_labelled_id(spark):
+    docs = documents(spark, [(1, f"text {i}", "s") for i in range(9)] + [(2, None, "s"), (2, "other", "s"), (3, None, "s"), (4, "no label", "s")])
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0), (3, 1)], "doc_id long, toxic int")
+    found = labelled_sample(docs, labels, "toxic", F.lit(True), 10).collect()
+    assert sorted(map(tuple, found)) == [("", 1), ("other", 0), ("text 8", 1)]
