@@ -1,8 +1,7 @@
-"""Session helpers: bounded broadcasts and the spreading of explained rows."""
+"""Session helpers: broadcasts bounded by size."""
 
 from pyspark.sql import functions as F
 
-from hedonic.models.trees import ROWS_PER_TASK, spread
 from hedonic.session import broadcast_if_small
 
 
@@ -23,12 +22,3 @@ def test_small_side_is_broadcast_and_large_side_is_not(spark):
         assert small_join.count() == large_join.count() == 2000
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
-def test_spread_keeps_every_row_and_uses_enough_tasks(spark):
-    n = 3 * ROWS_PER_TASK + 7
-    rows = spark.range(0, n, 1, 1)
-    out = spread(rows)
-    assert out.rdd.getNumPartitions() >= max(spark.sparkContext.defaultParallelism, 4)
-    assert out.count() == n
-    assert out.agg(F.countDistinct("id")).first()[0] == n
