@@ -14,11 +14,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hedonic.session import reliable_checkpoint
+from hedonic.session import broadcast_if_small, reliable_checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Documents that one task pairs at the first level, and undecided ones at the levels above.
 GROUP_ROWS = 4_096
+# Repeats of one row that a task writes in a row.
+REPEATS_AT_ONCE = 100_000
 UNIT_SCHEMA = "row_key long, source string, bucket long, size long, share double, copies int"
 
 
@@ -27,8 +29,22 @@ def word_count(text: Column) -> Column:
 
 
 def row_key(docs: DataFrame) -> Column:
-    """A key that only rows with the same id, source and text share."""
-    return F.xxhash64(docs["doc_id"], docs["source"], docs["text"])
+    """A key that only equal rows share; a null and a missing value differ from any text."""
+    return F.xxhash64(*[part for c in docs.columns for part in (docs[c].isNull(), docs[c])])
+
+
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Every row as often as column ``times`` says, without that column.
+
+    Large numbers are unrolled in two steps with a shuffle between, so that no task
+    writes all repeats of a row.
+    """
+    chunk = F.lit(REPEATS_AT_ONCE)
+    few = rows.where(F.col(times).between(1, REPEATS_AT_ONCE))
+    parts = rows.where(F.col(times) > REPEATS_AT_ONCE).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col(times) - 1) / chunk))))
+    many = parts.repartition("chunk").withColumn(times, F.least(chunk, F.col(times) - F.col("chunk") * chunk)).drop("chunk")
+    each = few.unionByName(many).withColumn("repeat", F.explode(F.sequence(F.lit(1).cast("long"), F.col(times).cast("long"))))
+    return each.drop("repeat", times)
 
 
 def set_targets(sources: DataFrame, most_copies: int) -> DataFrame:
@@ -92,33 +108,28 @@ def pair_off(units: pd.DataFrame, seed: int, last: bool) -> pd.DataFrame:
     return units
 
 
-def plan_mix(docs: DataFrame, weight: Column | None = None, most_copies: int = 3, seed: int = 11) -> DataFrame:
-    """How often the mix takes each row: row_key, doc_id, source, size, source_size, target, copies.
+def plan_groups(docs: DataFrame, weight: Column | None = None, most_copies: int = 3, seed: int = 11) -> DataFrame:
+    """How often the mix takes each group of equal rows.
 
-    ``weight`` may use source_no, the source's place by code point (from 0, a null
-    source last); by default weights are 1, 2, 3, repeating. Sizes are words; all
-    targets together equal all sizes. A source's words end within one document's
-    size of its target. Null and empty texts have no words; rows with equal id,
-    source and text are taken equally often. An empty table gives no rows; other
-    columns are not read. The same rows and seed give the same plan.
+    Returns row_key, doc_id, source, size, source_size, target, ``repeats`` (rows of the
+    group), ``copies`` (of every row) and ``extra`` (rows taken once more).
     """
-    rows = reliable_checkpoint(docs.select(row_key(docs).alias("row_key"), "doc_id", "source", word_count(F.col("text")).alias("size")))
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"))
+    grouped = docs.select(row_key(docs).alias("row_key"), "doc_id", "source", word_count(F.col("text")).alias("size"))
+    rows = reliable_checkpoint(grouped.groupBy("row_key", "doc_id", "source", "size").agg(F.count("*").alias("repeats")))
+    words = F.sum(F.col("size") * F.col("repeats"))
+    sizes = rows.groupBy("source").agg(words.alias("source_size"), F.count("*").alias("source_rows"))
     numbered = sizes.withColumn("source_no", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1)
     weighed = numbered.withColumn("weight", (F.col("source_no") % 3 + 1 if weight is None else weight).cast("double"))
     sources = set_targets(reliable_checkpoint(weighed), most_copies)
 
     each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    named = sources.withColumnRenamed("source", "named").withColumn("each", each)
+    shared = rows.join(broadcast_if_small(named), F.col("source").eqNullSafe(F.col("named"))).drop("named")
+    # Equal rows that pass words to each other all get whole copies but one, so a group meets the others as one unit.
+    wanted = (F.col("each") - F.floor("each")) * F.col("repeats")
+    shared = shared.withColumns({"copies": F.floor("each").cast("int"), "extra": F.floor(wanted), "share": wanted - F.floor(wanted)})
     groups = F.ceil(F.col("source_rows") / GROUP_ROWS)
-    units = rows.groupBy("row_key", "source").agg(F.sum("size").alias("size")).alias("u")
-    level = units.join(sources.alias("s"), F.col("u.source").eqNullSafe(F.col("s.source"))).select(
-        "row_key",
-        "u.source",
-        F.pmod("row_key", groups).alias("bucket"),
-        "size",
-        (each - F.floor(each)).alias("share"),
-        F.floor(each).cast("int").alias("copies"),
-    )
+    level = shared.select("row_key", "source", F.pmod("row_key", groups).alias("bucket"), "size", "share", F.lit(0).alias("copies"))
     buckets = sources.agg(F.max(groups)).first()[0] or 1
     decided = None
     while True:
@@ -128,26 +139,45 @@ def plan_mix(docs: DataFrame, weight: Column | None = None, most_copies: int = 3
             return pair_off(group, seed, last)
 
         paired = reliable_checkpoint(level.groupBy("source", "bucket").applyInPandas(pair, UNIT_SCHEMA))
-        whole = paired.where("share = 0").select("row_key", "copies")
+        whole = paired.where("share = 0").select("row_key", F.col("copies").alias("one_more"))
         decided = whole if decided is None else decided.unionByName(whole)
         if last:
             break
         buckets = -(-buckets // GROUP_ROWS)
         level = paired.where("share > 0").withColumn("bucket", F.col("bucket") % buckets)
-    named = sources.select(F.col("source").alias("named"), "source_size", "target")
-    return (
-        rows.join(decided, "row_key")
-        .join(named, F.col("source").eqNullSafe(F.col("named")))
-        .select("row_key", "doc_id", "source", "size", "source_size", "target", "copies")
+    return shared.join(decided, "row_key").select(
+        "row_key", "doc_id", "source", "size", "source_size", "target", "repeats", "copies", (F.col("extra") + F.col("one_more")).alias("extra")
+    )
+
+
+def plan_mix(docs: DataFrame, weight: Column | None = None, most_copies: int = 3, seed: int = 11) -> DataFrame:
+    """How often the mix takes each row: row_key, doc_id, source, size, source_size, target, copies.
+
+    ``weight`` may use source_no, the source's place by code point (from 0, a null
+    source last); by default weights are 1, 2, 3, repeating. Sizes are words; all
+    targets together equal all sizes. A source's words end within one document's
+    size of its target. Null and empty texts have no words; rows may repeat, also
+    a source's only row. An empty table gives no rows. The same rows and seed give
+    the same plan.
+    """
+    groups = plan_groups(docs, weight, most_copies, seed)
+    taken = F.array(
+        F.struct((F.col("copies") + 1).alias("copies"), F.col("extra").cast("long").alias("times")),
+        F.struct("copies", (F.col("repeats") - F.col("extra")).cast("long").alias("times")),
     )
+    kept = ["row_key", "doc_id", "source", "size", "source_size", "target"]
+    return repeat_rows(groups.select(*kept, F.inline(taken)), "times")
 
 
 def mix_documents(docs: DataFrame, weight: Column | None = None, most_copies: int = 3) -> DataFrame:
     """The mix itself: every row of ``docs``, with all its columns, as often as ``plan_mix`` takes it."""
-    copies = plan_mix(docs, weight, most_copies).where("copies > 0").groupBy("row_key").agg(F.max("copies").alias("copies"))
+    total = (F.col("copies") * F.col("repeats") + F.col("extra")).alias("times")
+    times = plan_groups(docs, weight, most_copies).select("row_key", "repeats", total).where("times > 0")
     keyed = docs.select(F.struct("*").alias("document"), row_key(docs).alias("row_key"))
-    repeated = keyed.join(copies, "row_key").select("document", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select("document.*")
+    found = keyed.join(times, "row_key")
+    # Equal rows are the same whichever is repeated, so one of them stands for all.
+    single = found.where("repeats = 1").unionByName(found.where("repeats > 1").dropDuplicates(["row_key"]))
+    return repeat_rows(single.select("document", "times"), "times").select("document.*")
 
 
 def mix_all_documents(spark: SparkSession, data_dir: str) -> DataFrame:

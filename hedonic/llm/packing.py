@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import cached_property
 from zlib import crc32
 
 import numpy as np
@@ -18,6 +19,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from hedonic.llm.tokens import byte_letters, default_vocabulary
 from hedonic.session import reliable_checkpoint
@@ -39,6 +41,32 @@ def read_encoding(vocabulary_json: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+class Encoder:
+    """Token ids of whole texts.
+
+    The fast encoder's time grows with the square of a run's length, and blank runs
+    exhaust its stack, so texts with very long runs, blank or not, go to the slower one.
+    Both give the same ids.
+    """
+
+    WINDOW = 2048
+
+    def __init__(self, vocabulary_json: str):
+        self.vocabulary_json = vocabulary_json
+        self.fast = read_encoding(vocabulary_json)
+
+    @cached_property
+    def steady(self) -> Tokenizer:
+        return Tokenizer.from_str(self.vocabulary_json)
+
+    def ids(self, text: str) -> np.ndarray:
+        windows = range(0, len(text) - self.WINDOW + 1, self.WINDOW)
+        # A run of two windows' length fills one of them, which then has no second word.
+        if any(len(text[at : at + self.WINDOW].split(None, 1)) < 2 for at in windows):
+            return np.array(self.steady.encode(text, add_special_tokens=False).ids, np.uint32)
+        return self.fast.encode_to_numpy(text, allowed_special="all")
+
+
 def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, int]:
     """One pass of the sum-of-squares rule: the sequence number of each piece, and how many there are.
 
@@ -90,11 +118,11 @@ def pieces_of(docs: DataFrame, vocabulary_json: str, capacity: int, end_id: int)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary_json)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = read_encoding(shared.value)
+        encoder = Encoder(shared.value)
         for batch in batches:
             rows: list[tuple[int, int, int, int, int]] = []
             for at, text in enumerate(batch["text"]):
-                ids = np.append(encoding.encode_to_numpy(text.as_py(), allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(encoder.ids(text.as_py()), end_id).astype("<u4")
                 start, end = 0, len(ids) % capacity or capacity
                 for piece in range(-(-len(ids) // capacity)):
                     rows.append((at, piece, start, end - start, crc32(ids[start:end].tobytes())))

@@ -40,6 +40,19 @@ def test_sources_reach_their_targets(spark, monkeypatch):
     assert sorted(found) == sorted(mixing.plan_mix(docs.repartition(7)).collect())
 
 
+def test_equal_rows_and_nulls_are_mixed_whole(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "REPEATS_AT_ONCE", 64)
+    docs = documents(spark, [(1, "three words here", "a")] * 1000 + [(i, "two words", "b") for i in range(600)])
+    found = mixing.plan_mix(docs).collect()
+    assert len(found) == 1600
+    for source in "ab":
+        rows = [r for r in found if r.source == source]
+        assert abs(sum(r.copies * r["size"] for r in rows) - rows[0].target) <= 3 and {r.copies for r in rows} <= {0, 1, 2, 3}
+    assert mixing.mix_documents(docs).count() == sum(r.copies for r in found)
+    nulls = spark.createDataFrame([(None, None, "web"), (None, "web", None), (None, "web", "web"), (None, None, None)], "doc_id long, source string, text string")
+    assert mixing.plan_mix(nulls).count() == 4
+
+
 def test_mixed_rows_keep_their_columns(spark):
     docs = odd_documents(spark)
     plan = mixing.plan_mix(docs)

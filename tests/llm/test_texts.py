@@ -69,6 +69,17 @@ def test_packed_pieces_rebuild_every_document(spark):
     assert pack_documents(docs.limit(0)).count() == 0
 
 
+def test_very_long_runs_are_packed(spark):
+    """Made-up texts with two million blanks, and a million letters, in a row."""
+    texts = ["a" + " " * 2_000_000 + "b", "x" * 1_000_000, "word " * 3000 + "\n" * 6000]
+    found = defaultdict(int)
+    for r in pack_documents(documents(spark, [(i, t, "s") for i, t in enumerate(texts)]), 1 << 22).collect():
+        found[r.doc_id] = r.length, r.ids_crc32
+    for i, text in enumerate(texts):
+        ids = np.array([*tokenizer().encode(text, add_special_tokens=False).ids, 2], "<u4")
+        assert found[i] == (len(ids), crc32(ids.tobytes()))
+
+
 def test_packing_wastes_little():
     lengths = np.random.default_rng(1).integers(1, 1024, 20_000)
     sequence = pack(lengths, 1024)
