@@ -1,29 +1,31 @@
 """Token ids of documents in compact files, by canonical length-limited Huffman codes.
 
-The code is made from the counts of all ids. Documents are written in order, in blocks
-that decode on their own. Every ``SEGMENT`` ids a block notes how many bits they took, so
-that all its segments are decoded side by side, one table look-up per id.
+The code is made from the counts of all ids. Documents are written in order, each a block
+that decodes on its own. Every ``SEGMENT`` ids a block notes its bit offset, so that all
+segments are decoded side by side, one table look-up per id.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from hedonic.llm.packing import Encoder
 from hedonic.llm.tokens import default_vocabulary
-from hedonic.session import fresh_work_path
+from hedonic.session import broadcast_if_small, fresh_work_path
 
 # Ids between two noted bit offsets.
 SEGMENT = 128
-# A block ends with the document that brings it to so many ids.
-IDS_PER_BLOCK = 1 << 18
-# Ids that one task sorts and encodes.
+# Ids that are coded or decoded at once; more only if a single document has more.
+IDS_AT_ONCE = 1 << 19
+# Ids that one task sorts.
 IDS_PER_TASK = 1 << 24
 
 
@@ -67,10 +69,11 @@ class Codebook:
     def by_id(self) -> tuple[np.ndarray, np.ndarray]:
         """Code and length at the place of each id."""
         size = int(self.ids.max(initial=0)) + 1
-        codes, lengths = np.zeros(size, np.uint64), np.zeros(size, np.uint64)
+        codes, lengths = np.zeros(size, np.uint64), np.zeros(size, np.int64)
         codes[self.ids], lengths[self.ids] = self.codes, self.lengths
         return codes, lengths
 
+    @cached_property
     def table(self) -> tuple[np.ndarray, np.ndarray]:
         """Id and length for every value of the next ``longest`` bits."""
         spans = 1 << (self.longest - self.lengths)
@@ -79,80 +82,133 @@ class Codebook:
         return fill(self.ids), fill(self.lengths)
 
 
-def write_bits(ids: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """The codes of ``ids`` one after the other, in big-endian words, and the bits that each segment takes."""
-    size = lengths[ids]
-    ends = np.cumsum(size)
-    starts = ends - size
-    # A code begins in one 32-bit word and may run on into the next; every word begins some code.
-    placed = codes[ids] << (np.uint64(64) - (starts & np.uint64(31)) - size)
-    firsts = np.flatnonzero(np.diff(starts >> np.uint64(5), prepend=np.uint64(1) << np.uint64(40)))
-    joined = np.bitwise_or.reduceat(placed, firsts)
-    words = np.zeros(len(joined) + 3, np.uint32)  # spare words, so that a decoder may look ahead
-    words[: len(joined)] = joined >> np.uint64(32)
-    words[1 : len(joined) + 1] |= (joined & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-    borders = np.append(starts[::SEGMENT], ends[-1])
-    return words.astype(">u4").tobytes(), np.diff(borders.astype(np.int64)).astype(np.int32)
-
-
-def read_bits(data: bytes, segment_bits: np.ndarray, n_ids: int, ids: np.ndarray, lengths: np.ndarray, longest: int) -> np.ndarray:
-    """Decode a block: step by step the next id of every segment."""
-    words = np.frombuffer(data, ">u4").astype(np.uint64)
+def write_bits(ids: np.ndarray, sizes: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes of documents with ``sizes`` ids each, every document from a new 32-bit word on.
+
+    Returns the words, each document's number of them, and the noted offsets: the bits
+    of a document before each of its segments but the first.
+    """
+    bits = lengths[ids]
+    before = np.append(0, np.cumsum(bits, dtype=np.int64))
+    firsts = np.cumsum(sizes) - sizes
+    taken = before[firsts + sizes] - before[firsts]
+    n_words = -(-taken // 32)
+    opening = 32 * (np.cumsum(n_words) - n_words)
+    starts = before[:-1] + np.repeat(opening - before[firsts], sizes)
+    # A code begins in one word and may run on into the next.
+    placed = codes[ids] << (64 - (starts & 31) - bits).astype(np.uint64)
+    word = starts >> 5
+    heads = np.flatnonzero(np.diff(word, prepend=-1))
+    words = np.zeros(int(n_words.sum()) + 1, np.uint32)
+    if len(heads):
+        joined = np.bitwise_or.reduceat(placed, heads)
+        words[word[heads]] = joined >> np.uint64(32)
+        words[word[heads] + 1] |= (joined & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+    document, nth = segments_of(sizes)
+    later = nth > 0
+    offsets = starts[(firsts[document] + SEGMENT * nth)[later]] - opening[document[later]]
+    return words[:-1].astype("<u4"), n_words, offsets.astype("<u4")
+
+
+def segments_of(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The document of each segment, and the segment's number there."""
+    count = -(-sizes // SEGMENT)
+    document = np.repeat(np.arange(len(sizes)), count)
+    return document, np.arange(len(document)) - np.repeat(np.cumsum(count) - count, count)
+
+
+def read_bits(words: np.ndarray, n_words: np.ndarray, offsets: np.ndarray, sizes: np.ndarray, book: "Codebook") -> np.ndarray:
+    """All ids of documents written by ``write_bits``: step by step the next id of every segment."""
+    words = np.append(words, np.zeros(2, np.uint32)).astype(np.uint64)
     pairs = (words[:-1] << np.uint64(32)) | words[1:]
-    at = np.cumsum(segment_bits.astype(np.int64)) - segment_bits
-    out = np.zeros((SEGMENT, len(at)), np.uint32)
-    rest = n_ids - SEGMENT * (len(at) - 1)  # ids of the last segment
-    keep = np.uint64((1 << longest) - 1)
+    document, nth = segments_of(sizes)
+    at = 32 * (np.cumsum(n_words) - n_words)[document]
+    at[nth > 0] += offsets
+    left = np.minimum(SEGMENT, sizes[document] - SEGMENT * nth)
+    longest_first = np.argsort(-left, kind="stable")
+    at, place = at[longest_first], ((np.cumsum(sizes) - sizes)[document] + SEGMENT * nth)[longest_first]
+    running = len(left) - np.cumsum(np.bincount(left, minlength=SEGMENT + 1))  # segments with more than so many ids
+    out = np.empty(int(sizes.sum()), np.uint32)
+    ids, lengths = book.table
     for step in range(SEGMENT):
-        if step == rest:
-            at = at[:-1]
-        ahead = (pairs[at >> 5] >> (64 - longest - (at & 31)).astype(np.uint64)) & keep
-        out[step, : len(at)] = ids[ahead]
+        n = running[step]
+        if not n:
+            break
+        at, place = at[:n], place[:n]
+        ahead = (pairs[at >> 5] >> (64 - book.longest - (at & 31)).astype(np.uint64)) & np.uint64((1 << book.longest) - 1)
+        out[place + step] = ids[ahead]
         at = at + lengths[ahead]
-    return out.T.ravel()[:n_ids]
+    return out
+
+
+def numbers(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """A binary column's bytes as one array of numbers, and how many of them each row has."""
+    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
+    width = np.dtype(kind).itemsize
+    data = column.buffers()[2]
+    if data is None or not len(column):
+        return np.empty(0, kind), np.diff(ends)
+    return np.frombuffer(data, np.uint8)[ends[0] : ends[-1]].view(kind), np.diff(ends) // width
+
+
+def binaries(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """A binary column whose rows hold ``sizes`` of the ``values`` each."""
+    ends = np.append(0, np.cumsum(sizes)) * values.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends.astype(np.int32).tobytes()), pa.py_buffer(values.tobytes())])
+
+
+def ranges(sizes: np.ndarray) -> Iterator[slice]:
+    """Rows in a row that hold ``IDS_AT_ONCE`` ids together, or one row with more."""
+    ends, at = np.append(0, np.cumsum(sizes)), 0
+    while at < len(sizes):
+        to = max(at + 1, int(np.searchsorted(ends, ends[at] + IDS_AT_ONCE, "right")) - 1)
+        yield slice(at, to)
+        at = to
 
 
-def tokenize(docs: DataFrame, vocabulary_json: str, end_id: int) -> DataFrame:
-    """doc_id and ids of every row: its whole text's token ids, then ``end_id``."""
+def tokenize(docs: DataFrame, vocabulary_json: str, end_id: int, kind: str) -> DataFrame:
+    """doc_id and ids of every row: its whole text's token ids, then ``end_id``, as numbers of ``kind``."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary_json)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value)
         for batch in batches:
-            ids = [np.append(encoder.ids(t.as_py()), end_id).astype(np.int32) for t in batch["text"]]
-            ends = np.cumsum([0, *map(len, ids)])
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
-            yield pa.record_batch([batch["doc_id"], lists], names=["doc_id", "ids"])
+            ids = pa.array([np.append(encoder.ids(t.as_py()), end_id).astype(kind).tobytes() for t in batch["text"]], pa.binary())
+            yield pa.record_batch([batch["doc_id"], ids], names=["doc_id", "ids"])
 
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(encoded, T.StructType([rows.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+    return rows.mapInArrow(encoded, T.StructType([rows.schema["doc_id"], T.StructField("ids", T.BinaryType())]))
 
 
-def count_ids(rows: DataFrame) -> DataFrame:
+def count_ids(rows: DataFrame, kind: str) -> DataFrame:
     """id and n, how often it occurs; summed up in each task first."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            found = np.bincount(batch["ids"].flatten().to_numpy())
-            if len(found) > len(total):
-                found, total = total, found
-            total[: len(found)] += found
+            ids, sizes = numbers(batch["ids"], kind)
+            ends = np.append(0, np.cumsum(sizes))
+            for some in ranges(sizes):
+                found = np.bincount(ids[ends[some.start] : ends[some.stop]])
+                if len(found) > len(total):
+                    found, total = total, found
+                total[: len(found)] += found
         used = np.flatnonzero(total)
         yield pa.record_batch([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], names=["id", "n"])
 
     return rows.select("ids").mapInArrow(counted, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
-def write_ids(rows: DataFrame, path: str) -> None:
-    """Write doc_id and ids (not negative) of ``rows`` to the new folder ``path``, in ascending order of doc_id.
+def write_ids(rows: DataFrame, path: str, kind: str = "<u4") -> None:
+    """Write doc_id and ids (numbers of ``kind``) of ``rows`` to the new folder ``path``, in ascending order of doc_id.
 
-    The folder holds two tables: ``codebook`` (id, length of its code) and ``blocks``
-    (place in the order, documents with their numbers of ids, codes, bits per segment).
-    A row without an id comes first; rows with one doc_id stand together. A document's
-    ids lie in one block, so they must fit a task. No rows give an empty table.
+    The folder holds two tables: ``codebook`` (id, length of its code) and ``documents``
+    (part of the order, ids of that part before the document, its number of ids, codes,
+    noted offsets). A row without doc_id comes first; rows with one doc_id stand
+    together. No rows give an empty table. Codes are made before the rows are sorted,
+    so that the shuffle moves them instead of the ids.
     """
-    counts = count_ids(rows).toPandas()  # one row per vocabulary entry
+    counts = count_ids(rows, kind).toPandas()  # one row per vocabulary entry
     ids, n = counts["id"].to_numpy(np.int64), counts["n"].to_numpy(np.int64)
     longest = max(12, int(max(len(ids), 2) - 1).bit_length() + 2)
     book = Codebook(ids, code_lengths(n, longest) if len(ids) else np.empty(0, np.int64))
@@ -161,88 +217,61 @@ def write_ids(rows: DataFrame, path: str) -> None:
     table.coalesce(1).write.parquet(f"{path}/codebook")
     shared = spark.sparkContext.broadcast(book)
 
-    def block(codes: tuple, number: int, documents: list[pa.Array], sizes: list[np.ndarray], parts: list[np.ndarray]) -> pa.RecordBatch:
-        data, bits = write_bits(np.concatenate(parts), *codes)
-        sizes = np.concatenate(sizes)
-        columns = [[number], [int(sizes.sum())], [pa.concat_arrays(documents)], [sizes], [data], [bits]]
-        return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
-
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = shared.value.by_id()
-        number, held, documents, sizes, parts = 0, 0, [], [], []
+        codes, lengths = shared.value.by_id()
         for batch in batches:
-            lists = batch["ids"]
-            ends = lists.offsets.to_numpy().astype(np.int64)
-            values, at = lists.flatten().to_numpy(), 0
-            ends = ends - ends[0]
-            while at < len(lists):
-                # Documents up to the one that fills the block.
-                to = min(len(lists), int(np.searchsorted(ends, ends[at] + IDS_PER_BLOCK - held)))
-                to = max(to, at + 1)
-                documents.append(batch["doc_id"].slice(at, to - at))
-                sizes.append(np.diff(ends[at : to + 1]))
-                parts.append(values[ends[at] : ends[to]])
-                held, at = held + int(ends[to] - ends[at]), to
-                if held >= IDS_PER_BLOCK:
-                    yield block(codes, number, documents, sizes, parts)
-                    number, held, documents, sizes, parts = number + 1, 0, [], [], []
-        if documents:
-            yield block(codes, number, documents, sizes, parts)
-
-    id_type = rows.schema["doc_id"].dataType
-    out = T.StructType(
-        [T.StructField("block", T.IntegerType()), T.StructField("n_ids", T.LongType()), T.StructField("documents", T.ArrayType(id_type))]
-        + [T.StructField("sizes", T.ArrayType(T.LongType())), T.StructField("codes", T.BinaryType()), T.StructField("segment_bits", T.ArrayType(T.IntegerType()))]
-    )
-    arrow = to_arrow(out)
-    tasks = max(1, -(-int(n.sum()) // IDS_PER_TASK))
-    numbered = rows.select("doc_id", "ids", F.monotonically_increasing_id().alias("row"))  # splits rows that share an id
-    ordered = numbered.repartitionByRange(tasks, "doc_id", "row").sortWithinPartitions("doc_id", "row")
-    blocks = ordered.drop("row").mapInArrow(encoded, out).withColumn("part", F.spark_partition_id())
-    blocks.write.option("compression", "none").parquet(f"{path}/blocks")
-
+            values, sizes = numbers(batch["ids"], kind)
+            ends = np.append(0, np.cumsum(sizes))
+            for some in ranges(sizes):
+                words, n_words, offsets = write_bits(values[ends[some.start] : ends[some.stop]], sizes[some], codes, lengths)
+                noted = np.maximum(-(-sizes[some] // SEGMENT) - 1, 0)
+                yield pa.record_batch(
+                    [c.slice(some.start, some.stop - some.start) for c in (batch["doc_id"], batch["row"])]
+                    + [pa.array(sizes[some]), binaries(words, n_words), binaries(offsets, noted)],
+                    names=["doc_id", "row", "n_ids", "codes", "offsets"],
+                )
 
-def to_arrow(schema: T.StructType) -> pa.Schema:
-    from pyspark.sql.pandas.types import to_arrow_schema
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = 0
+        for batch in batches:
+            ends = seen + np.cumsum(batch["n_ids"].to_numpy())
+            yield batch.append_column("part_start", pa.array(ends - batch["n_ids"].to_numpy()))
+            seen = int(ends[-1]) if len(ends) else seen
 
-    return to_arrow_schema(schema)
+    fields = [T.StructField("n_ids", T.LongType()), T.StructField("codes", T.BinaryType()), T.StructField("offsets", T.BinaryType())]
+    numbered = rows.select("doc_id", "ids", F.monotonically_increasing_id().alias("row"))  # splits rows that share a doc_id
+    coded = numbered.mapInArrow(encoded, T.StructType([rows.schema["doc_id"], T.StructField("row", T.LongType()), *fields]))
+    tasks = max(1, -(-int(n.sum()) // IDS_PER_TASK))
+    ordered = coded.repartitionByRange(tasks, "doc_id", "row").sortWithinPartitions("doc_id", "row").drop("row")
+    out = T.StructType([*ordered.schema, T.StructField("part_start", T.LongType())])
+    ordered.mapInArrow(placed, out).withColumn("part", F.spark_partition_id()).write.option("compression", "none").parquet(f"{path}/documents")
 
 
 def read_ids(spark: SparkSession, path: str) -> DataFrame:
     """The documents of a folder written by ``write_ids``: doc_id, start and ids.
 
     ``start`` counts the ids of all documents before it; ``ids`` are little-endian
-    unsigned 32-bit numbers. Blocks are decoded independently of each other.
+    unsigned 32-bit numbers. Documents are decoded independently of each other.
     """
     table = spark.read.parquet(f"{path}/codebook").toPandas()
     shared = spark.sparkContext.broadcast(Codebook(table["id"].to_numpy(np.int64), table["length"].to_numpy(np.int64)))
-    blocks = spark.read.parquet(f"{path}/blocks")
-    # Places of blocks from sums per part, then within each part.
-    before = F.coalesce(F.sum("n_ids").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("n_ids")).select("part", before.alias("part_start"))
-    earlier = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = blocks.select("part", "block", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("block_start"))
-    placed = starts.join(parts, "part").select("part", "block", (F.col("part_start") + F.col("block_start")).alias("first"))
+    documents = spark.read.parquet(f"{path}/documents")
+    before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = documents.groupBy("part").agg(F.sum("n_ids").alias("n")).select("part", before.alias("earlier"))
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         book = shared.value
-        ids, lengths = book.table()
         for batch in batches:
-            for i in range(len(batch)):
-                sizes = batch["sizes"][i].values.to_numpy()
-                found = read_bits(
-                    batch["codes"][i].as_py(), batch["segment_bits"][i].values.to_numpy(), int(sizes.sum()), ids, lengths, book.longest
-                )
-                ends = np.cumsum(sizes)
-                data = pa.py_buffer(found.astype("<u4").tobytes())
-                borders = pa.py_buffer(np.append(0, 4 * ends).astype(np.int64).tobytes())
-                texts = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, borders, data]).cast(pa.binary())
-                first = pa.array(batch["first"][i].as_py() + ends - sizes, pa.int64())
-                yield pa.record_batch([batch["documents"][i].values, first, texts], names=["doc_id", "start", "ids"])
+            sizes = batch["n_ids"].to_numpy()
+            for some in ranges(sizes):
+                part = batch.slice(some.start, some.stop - some.start)
+                words, n_words = numbers(part["codes"], "<u4")
+                found = read_bits(words, n_words, numbers(part["offsets"], "<u4")[0], sizes[some], book)
+                yield pa.record_batch([part["doc_id"], part["start"], binaries(found.astype("<u4"), sizes[some])], names=["doc_id", "start", "ids"])
 
-    id_type = blocks.schema["documents"].dataType.elementType
-    out = T.StructType([T.StructField("doc_id", id_type), T.StructField("start", T.LongType()), T.StructField("ids", T.BinaryType())])
-    return blocks.join(placed, ["part", "block"]).select("first", "documents", "sizes", "codes", "segment_bits").mapInArrow(decoded, out)
+    placed = documents.join(broadcast_if_small(parts), "part")
+    rows = placed.select("doc_id", (F.col("earlier") + F.col("part_start")).alias("start"), "n_ids", "codes", "offsets")
+    return rows.mapInArrow(decoded, T.StructType([rows.schema["doc_id"], rows.schema["start"], T.StructField("ids", T.BinaryType())]))
 
 
 def store_document_ids(docs: DataFrame, path: str, end_id: int = 2, vocabulary: str | None = None) -> DataFrame:
@@ -253,8 +282,11 @@ def store_document_ids(docs: DataFrame, path: str, end_id: int = 2, vocabulary:
     """
     spark = docs.sparkSession
     with open(vocabulary or default_vocabulary(), encoding="utf-8") as file:
-        tokenize(docs, file.read(), end_id).write.parquet(f"{path}/tokenized")
-    write_ids(spark.read.parquet(f"{path}/tokenized"), f"{path}/coded")
+        vocabulary_json = file.read()
+    largest = max(end_id, Tokenizer.from_str(vocabulary_json).get_vocab_size() - 1)
+    kind = "<u2" if largest < 1 << 16 else "<u4"
+    tokenize(docs, vocabulary_json, end_id, kind).write.option("compression", "zstd").parquet(f"{path}/tokenized")
+    write_ids(spark.read.parquet(f"{path}/tokenized"), f"{path}/coded", kind)
     return read_ids(spark, f"{path}/coded")
 
 

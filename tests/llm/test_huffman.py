@@ -33,17 +33,18 @@ def test_code_lengths_are_best_and_limited(counts):
     assert (tight * counts).sum() >= (free * counts).sum()
 
 
-@pytest.mark.parametrize("n_ids", [1, 127, 128, 129, 50_000])
-def test_bits_round_trip(n_ids):
-    ids = (np.random.default_rng(n_ids).pareto(0.5, n_ids) * 3).clip(0, 49_999).astype(np.int64)
-    used, counts = np.unique(ids, return_counts=True)
+@pytest.mark.parametrize("sizes", [[1], [127], [128, 0, 129], [0], [5, 1, 300, 50_000, 2, 2]])
+def test_bits_round_trip(sizes):
+    sizes = np.array(sizes)
+    ids = (np.random.default_rng(len(sizes)).pareto(0.5, sizes.sum()) * 3).clip(0, 49_999).astype(np.int64)
+    used, counts = np.unique(np.append(ids, 7), return_counts=True)
     book = huffman.Codebook(used, huffman.code_lengths(counts, 18))
-    data, bits = huffman.write_bits(ids, *book.by_id())
-    assert huffman.read_bits(data, bits, n_ids, *book.table(), book.longest).tolist() == ids.tolist()
+    words, n_words, offsets = huffman.write_bits(ids, sizes, *book.by_id())
+    assert huffman.read_bits(words, n_words, offsets, sizes, book).tolist() == ids.tolist()
 
 
 def test_stored_documents_read_back(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(huffman, "IDS_PER_BLOCK", 500)
+    monkeypatch.setattr(huffman, "IDS_AT_ONCE", 500)
     monkeypatch.setattr(huffman, "IDS_PER_TASK", 20_000)
     docs = odd_documents(spark).unionByName(documents(spark, [(1000 - i, f"text number {i} " * (i % 50), "s") for i in range(400)]))
     rows = huffman.store_document_ids(docs.repartition(3), str(tmp_path / "ids")).collect()
