@@ -205,8 +205,7 @@ def write_ids(rows: DataFrame, path: str, kind: str = "<u4") -> None:
     The folder holds two tables: ``codebook`` (id, length of its code) and ``documents``
     (part of the order, ids of that part before the document, its number of ids, codes,
     noted offsets). A row without doc_id comes first; rows with one doc_id stand
-    together. No rows give an empty table. Codes are made before the rows are sorted,
-    so that the shuffle moves them instead of the ids.
+    together. No rows give an empty table.
     """
     counts = count_ids(rows, kind).toPandas()  # one row per vocabulary entry
     ids, n = counts["id"].to_numpy(np.int64), counts["n"].to_numpy(np.int64)
@@ -219,6 +218,7 @@ def write_ids(rows: DataFrame, path: str, kind: str = "<u4") -> None:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, lengths = shared.value.by_id()
+        seen = 0
         for batch in batches:
             values, sizes = numbers(batch["ids"], kind)
             ends = np.append(0, np.cumsum(sizes))
@@ -226,25 +226,18 @@ def write_ids(rows: DataFrame, path: str, kind: str = "<u4") -> None:
                 words, n_words, offsets = write_bits(values[ends[some.start] : ends[some.stop]], sizes[some], codes, lengths)
                 noted = np.maximum(-(-sizes[some] // SEGMENT) - 1, 0)
                 yield pa.record_batch(
-                    [c.slice(some.start, some.stop - some.start) for c in (batch["doc_id"], batch["row"])]
-                    + [pa.array(sizes[some]), binaries(words, n_words), binaries(offsets, noted)],
-                    names=["doc_id", "row", "n_ids", "codes", "offsets"],
+                    [batch["doc_id"].slice(some.start, some.stop - some.start), pa.array(seen + ends[some]), pa.array(sizes[some])]
+                    + [binaries(words, n_words), binaries(offsets, noted)],
+                    names=["doc_id", "part_start", "n_ids", "codes", "offsets"],
                 )
+            seen += int(ends[-1])
 
-    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = 0
-        for batch in batches:
-            ends = seen + np.cumsum(batch["n_ids"].to_numpy())
-            yield batch.append_column("part_start", pa.array(ends - batch["n_ids"].to_numpy()))
-            seen = int(ends[-1]) if len(ends) else seen
-
-    fields = [T.StructField("n_ids", T.LongType()), T.StructField("codes", T.BinaryType()), T.StructField("offsets", T.BinaryType())]
-    numbered = rows.select("doc_id", "ids", F.monotonically_increasing_id().alias("row"))  # splits rows that share a doc_id
-    coded = numbered.mapInArrow(encoded, T.StructType([rows.schema["doc_id"], T.StructField("row", T.LongType()), *fields]))
     tasks = max(1, -(-int(n.sum()) // IDS_PER_TASK))
-    ordered = coded.repartitionByRange(tasks, "doc_id", "row").sortWithinPartitions("doc_id", "row").drop("row")
-    out = T.StructType([*ordered.schema, T.StructField("part_start", T.LongType())])
-    ordered.mapInArrow(placed, out).withColumn("part", F.spark_partition_id()).write.option("compression", "none").parquet(f"{path}/documents")
+    numbered = rows.select("doc_id", "ids", F.monotonically_increasing_id().alias("row"))  # splits rows that share a doc_id
+    ordered = numbered.repartitionByRange(tasks, "doc_id", "row").sortWithinPartitions("doc_id", "row").drop("row")
+    places = [rows.schema["doc_id"], T.StructField("part_start", T.LongType()), T.StructField("n_ids", T.LongType())]
+    out = T.StructType([*places, T.StructField("codes", T.BinaryType()), T.StructField("offsets", T.BinaryType())])
+    ordered.mapInArrow(encoded, out).withColumn("part", F.spark_partition_id()).write.option("compression", "none").parquet(f"{path}/documents")
 
 
 def read_ids(spark: SparkSession, path: str) -> DataFrame:
