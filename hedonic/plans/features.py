@@ -129,8 +129,14 @@ def landmark_columns(amenities: DataFrame, ratings: DataFrame) -> dict[str, Colu
     """Distance from a row's location to each landmark, by column name; landmarks are a part of the fixed amenity table."""
     places = select_landmarks(amenities, ratings).join(amenities.select("poi_id", "lat", "lng"), "poi_id")
     found = places.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select("column", "lat", "lng").collect()
-    here = F.col("latitude"), F.col("longitude")
-    return {f"lm_{r['column']}": haversine_km(*here, F.lit(r["lat"]), F.lit(r["lng"])) for r in sorted(found)}
+    here, columns = (F.col("latitude"), F.col("longitude")), {}
+    for r in sorted(found):
+        name, same = f"lm_{r['column']}", 1
+        while name.lower() in {c.lower() for c in columns}:  # column names do not tell cases apart
+            same += 1
+            name = f"lm_{r['column']}_{same}"
+        columns[name] = haversine_km(*here, F.lit(r["lat"]), F.lit(r["lng"]))
+    return columns
 
 
 def column_names(series: DataFrame, limit: int = 10_000) -> list[tuple[str, str]]:

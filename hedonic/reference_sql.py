@@ -48,6 +48,8 @@ QUERIES = {
     "nearest_station_as_of": "hedonic.operators",
     "nearest_place_by_category": "hedonic.operators",
     "landmark_distances": "hedonic.operators",
+    "landmark_features_wide": "hedonic.operators",
+    "grouped_distances": "hedonic.operators",
     "attach_actuals": "hedonic.operators",
     "rmse_report": "hedonic.operators",
     "row_errors": "hedonic.operators",
