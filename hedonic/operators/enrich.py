@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hedonic.functions.text import clean_flat_type, clean_town, null_sentinels, parse_number
-from hedonic.operators.base import base_features
+from hedonic.operators.base import base_features, priced_base
+from hedonic.operators.quantiles import exact_quantiles
 from hedonic.session import broadcast_if_small
 from hedonic.sources.ingest import load_current_sales
 from hedonic.sources.tables import SCHEMAS, read_table
@@ -157,6 +158,21 @@ def market_dimensions(cells: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def published_price_check(priced: DataFrame, cells: DataFrame) -> DataFrame:
+    """Published median prices beside those of the delivered sales, which fill gaps of the published series.
+
+    ``priced`` holds ``year, quarter, town, flat_type, resale_price``. One row per key of
+    either side; a published key that repeats is an error.
+    """
+    keys = ["year", "quarter", "town", "flat_type"]
+    published = market_dimensions(cells)["median"].withColumnRenamed("median_resale_price", "published")
+    own = exact_quantiles(priced, keys, "resale_price", [0.5]).select(*keys, F.col("n").alias("n_sales"), F.col("quantiles")[0].alias("own_median"))
+    both = published.join(own, keys, "full")
+    ratio = F.when(F.col("published") != 0, F.col("own_median") / F.col("published"))
+    return both.select(*keys, "published", F.coalesce("n_sales", F.lit(0)).alias("n_sales"), "own_median", ratio.alias("ratio"),
+                       F.coalesce("published", "own_median").alias("filled"))
+
+
 def market_enrich(sales_base: DataFrame, cells: DataFrame) -> DataFrame:
     """Seven market statistics per sale; ``sales_base`` holds ``row_id, year, quarter, town, flat_type``."""
     d = market_dimensions(cells)
@@ -281,3 +297,8 @@ def coverage_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys in sales and population."""
     return duplicate_keys(read_table(spark, data_dir, "flat_sales"), read_table(spark, data_dir, "population"))
+
+
+def published_price_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published median prices checked against the delivered sales."""
+    return published_price_check(priced_base(spark, data_dir), read_table(spark, data_dir, "workbook_cells"))

@@ -6,9 +6,13 @@ single ``groupBy(row_id)`` with conditional aggregates, never positional.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hedonic.functions.text import clean_flat_type
+from hedonic.operators.base import base_features
+from hedonic.operators.quantiles import exact_quantiles
+from hedonic.session import broadcast_if_small, reliable_checkpoint
 from hedonic.sources.ingest import load_current_sales
 from hedonic.sources.tables import read_table
 
@@ -61,6 +65,43 @@ def row_errors(paired: DataFrame, run: str = "baseline") -> DataFrame:
         rel.alias("rel_error"), ratio.alias("ratio"), gross.alias("gross"))
 
 
+def segment_errors(errors: DataFrame, segments: DataFrame, dimensions: list[str]) -> DataFrame:
+    """Where one run's predictions fail: errors per split and level of every dimension.
+
+    ``errors`` are rows of :func:`row_errors`; ``segments`` holds ``row_id`` and the
+    ``dimensions``. ``error_share`` is a level's part of its split's squared error.
+    """
+    level = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("level")) for d in dimensions]))
+    long = errors.join(segments.select("row_id", *dimensions), "row_id").select(
+        "split", "signed_error", "rel_error", "gross", level.alias("at")).select("*", "at.*")
+    err = F.col("signed_error")
+    levels = long.groupBy("split", "dimension", "level").agg(
+        F.count(F.lit(1)).alias("n"), rmse(err).alias("rmse"), F.avg(err).alias("bias"), F.avg("rel_error").alias("mean_rel_error"),
+        F.count_if("gross").alias("n_gross"), F.sum(err * err).alias("squares"))
+    whole = F.sum("squares").over(Window.partitionBy("split", "dimension"))
+    return levels.withColumn("error_share", F.try_divide("squares", whole)).drop("squares")
+
+
+def valuation_ranges(requests: DataFrame, predictions: DataFrame, paired: DataFrame, flat_types: DataFrame,
+                     run: str = "baseline", tails: tuple[float, float] = (0.05, 0.95)) -> DataFrame:
+    """Each request's prediction with the range that earlier errors of its flat type suggest.
+
+    ``paired`` are rows of :func:`attach_actuals`; ``flat_types`` gives the normalised type of
+    every sale. A type without evidence uses that of all types.
+    """
+    evidence = paired.where((F.col("run_name") == run) & (F.col("split") == "holdout") & (F.col("prediction") > 0))
+    ratios = evidence.join(flat_types.select("row_id", "flat_type"), "row_id").select("flat_type", (F.col("actual") / F.col("prediction")).alias("ratio"))
+    ratios = reliable_checkpoint(ratios)
+    own = exact_quantiles(ratios, ["flat_type"], "ratio", tails).withColumnsRenamed({"n": "own_n", "quantiles": "own"})
+    every = exact_quantiles(ratios, [], "ratio", tails)
+    mean = predictions.where((F.col("run_name") == run) & (F.col("split") == "score")).groupBy("row_id").agg(F.avg("prediction").alias("Predicted"))
+    asked = requests.select("row_id", clean_flat_type("flat_type").alias("flat_type")).join(mean, "row_id", "left")
+    used = asked.join(broadcast_if_small(own), "flat_type", "left").join(F.broadcast(every), how="left")
+    ratio = F.coalesce("own", "quantiles")
+    return used.select(F.col("row_id").alias("Id"), "Predicted", (F.col("Predicted") * ratio[0]).alias("low"),
+                       (F.col("Predicted") * ratio[1]).alias("high"), F.coalesce("own_n", "n", F.lit(0)).alias("n_evidence"))
+
+
 def align_predictions(predictions: DataFrame, runs=RUNS) -> DataFrame:
     """One row per predicted ``row_id`` with a column per run (a full outer alignment in one aggregate)."""
     df = scored(predictions)
@@ -218,6 +259,18 @@ def row_errors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_errors(_paired(spark, data_dir))
 
 
+def segment_errors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the baseline run per town, flat type, storey band and sale year."""
+    segments = base_features(load_current_sales(spark, data_dir))
+    return segment_errors(row_errors_job(spark, data_dir), segments, ["town", "flat_type", "storey_band", "year"])
+
+
+def valuation_ranges_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A price range for every request that holds nine in ten true prices, by the baseline's holdout errors."""
+    return valuation_ranges(read_table(spark, data_dir, "valuation_requests"), read_table(spark, data_dir, "run_predictions"),
+                            _paired(spark, data_dir), base_features(load_current_sales(spark, data_dir)))
+
+
 def align_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four runs' predictions side by side per sale."""
     return align_predictions(read_table(spark, data_dir, "run_predictions"))

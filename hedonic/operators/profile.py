@@ -1,7 +1,6 @@
 """Profiles and summaries of sales: frequencies, trends, quantiles, bins, correlations.
 
-Exact quantiles use Spark's ``percentile`` aggregate, which keeps a count per
-distinct value (prices and areas have few distinct values), merged map-side;
+Exact quantiles are found by counting, in bounded memory per task (``quantiles``);
 the approximate variants use ``percentile_approx`` with a stated rank error.
 Global scalars (totals, ranges, fences) are scalar subqueries evaluated once.
 """
@@ -14,6 +13,7 @@ from pyspark.sql import types as T
 
 from hedonic.functions.text import clean_flat_type, clean_town, storey_band
 from hedonic.operators.base import base_features, priced_base
+from hedonic.operators.quantiles import exact_quantiles
 from hedonic.session import broadcast_if_small, reliable_checkpoint
 from hedonic.sources.ingest import CURRENT_SALE_COLUMNS, load_current_sales
 from hedonic.sources.tables import read_table
@@ -60,8 +60,9 @@ def period_trend(base: DataFrame) -> DataFrame:
 
 def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     """Quartiles (linear interpolation), whiskers and outlier count per group."""
-    q = df.groupBy(group).agg(F.count(value).alias("n"), F.percentile(value, [0.25, 0.5, 0.75]).alias("qs")).select(
-        group, "n", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"), F.col("qs")[2].alias("q3"))
+    qs = F.col("quantiles")
+    q = exact_quantiles(df, [group], value, [0.25, 0.5, 0.75]).select(
+        group, "n", qs[0].alias("q1"), qs[1].alias("median"), qs[2].alias("q3"))
     lo = F.col("q1") - IQR_FENCE * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + IQR_FENCE * (F.col("q3") - F.col("q1"))
     joined = df.select(group, value).join(broadcast_if_small(reliable_checkpoint(q)), group)
@@ -90,7 +91,7 @@ def approx_iqr_fences(df: DataFrame, group: str, value: str) -> DataFrame:
 
 def iqr_outlier_filter(priced: DataFrame, column: str = "floor_area_sqm", flat_types=COMMON_FLAT_TYPES) -> DataFrame:
     """Drop rows strictly outside the interquartile fences of ``column`` (nulls stay); keep common flat types."""
-    qs = priced.agg(F.percentile(column, [0.25, 0.75])).scalar()
+    qs = exact_quantiles(priced, [], column, [0.25, 0.75]).select("quantiles").scalar()
     q1, q3 = qs[0], qs[1]
     lo = q1 - IQR_FENCE * (q3 - q1)
     hi = q3 + IQR_FENCE * (q3 - q1)

@@ -17,6 +17,7 @@ FRAGMENTS = {
     "storey_band": ("hedonic.operators", "storey_band"),
     "training_levels": ("hedonic.models", "training_levels"),
     "km": ("hedonic.operators", "km"),
+    "flats_by_month": ("hedonic.operators", "flats_by_month"),
     "number": ("hedonic.operators", "number"),
 }
 
@@ -72,6 +73,13 @@ QUERIES = {
     "domain_summary": "hedonic.operators",
     "missing_levels": "hedonic.operators",
     "top_n_by_ratio": "hedonic.operators",
+    "segment_errors": "hedonic.operators",
+    "valuation_ranges": "hedonic.operators",
+    "published_price_check": "hedonic.operators",
+    "neighbourhood_prices": "hedonic.operators",
+    "comparable_sales": "hedonic.operators",
+    "station_opening_effect": "hedonic.operators",
+    "sale_version_history": "hedonic.sources",
     "category_index": "hedonic.models",
     "one_hot": "hedonic.models",
     "align_encoding": "hedonic.models",
