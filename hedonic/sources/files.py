@@ -10,16 +10,21 @@ the headers, data rows count from 1. The driver never opens a workbook.
 from __future__ import annotations
 
 import io
+import json
 import os
 import re
 import zipfile
 from collections.abc import Iterator
+from urllib.parse import unquote
 from xml.etree import ElementTree
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hedonic.session import broadcast_if_small
 from hedonic.sources.tables import SCHEMAS
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
@@ -58,6 +63,73 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
         writer.parquet(path)
 
 
+# Stands for an unquoted empty field while reading, so that a quoted one stays an empty text.
+_NO_VALUE = "\x01"
+
+
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType, trial_rows: int | None = None) -> DataFrame:
+    """Read a folder of CSV files whose columns are found by their header, in whatever order each file has them.
+
+    Columns that ``schema`` doesn't name, such as a nameless running number, are dropped.
+    Text keeps its blanks, quotes and line breaks; null (no value) and '' (quoted) stay apart. A
+    file without one of the columns, and a value that doesn't fit its type, are errors.
+    ``trial_rows`` limits the rows for a trial run.
+    """
+    raw = spark.read.options(quote='"', escape='"', multiLine=True, nullValue=_NO_VALUE, emptyValue="", maxColumns=20_480).csv(path)
+    cells = raw.select(F.col("_metadata.file_path").alias("file"), F.array(*raw.columns).alias("cells"))
+    names = schema.names
+    is_header = F.lit(True)
+    for name in names:
+        is_header = is_header & F.coalesce(F.array_contains("cells", name), F.lit(False))
+    headers = cells.where(is_header).select("file", F.struct(*[F.array_position("cells", name).cast("int").alias(name) for name in names]).alias("place"))
+    rows = cells.where(~is_header).join(broadcast_if_small(headers), "file", "left")
+    lost = F.raise_error(F.concat(F.lit("columns missing in the header of "), F.col("file")))
+    place = F.when(F.col("place").isNull(), lost).otherwise(F.col("place"))
+    found = rows.select("cells", place.alias("place")).select(
+        *[F.element_at("cells", F.col("place")[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return found if trial_rows is None else found.limit(trial_rows)
+
+
+def read_json_documents(spark: SparkSession, path: str, lines: bool = False) -> DataFrame:
+    """``file`` (its name) and ``document``: one JSON document per file or, with ``lines``, per line."""
+    text = spark.read.text(path, wholetext=not lines).where(F.trim("value") != "")
+    return text.select(F.element_at(F.split("_metadata.file_path", "/"), -1).alias("file"), F.col("value").alias("document"))
+
+
+def _leaves(value, path: str = "") -> Iterator[tuple]:
+    """(path, kind, number, text) of every string, number, boolean and null inside a JSON value."""
+    if isinstance(value, dict | list):
+        for key, part in value.items() if isinstance(value, dict) else enumerate(value):
+            yield from _leaves(part, f"{path}/{str(key).replace('~', '~0').replace('/', '~1')}")
+    elif value is None:
+        yield path, "null", None, None
+    elif isinstance(value, bool):
+        yield path, "boolean", None, str(value).lower()
+    elif isinstance(value, str):
+        yield path, "string", None, value
+    else:
+        yield path, "number", float(value), None
+
+
+def json_leaves(documents: DataFrame) -> DataFrame:
+    """One row per leaf of each ``document``, whatever keys it has: the other columns, path, kind, number, text.
+
+    ``path`` is the leaf's JSON Pointer. Keys that differ only in case stay apart.
+    """
+    kept = [f for f in documents.schema.fields if f.name != "document"]
+
+    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(i, *leaf) for i, text in enumerate(batch["document"].to_pylist()) for leaf in _leaves(json.loads(text))]
+            at, *leaves = zip(*found) if found else [()] * 5
+            own = batch.select([f.name for f in kept]).take(pa.array(at, pa.int64()))
+            kinds = (pa.string(), pa.string(), pa.float64(), pa.string())
+            yield pa.record_batch([*own.columns, *map(pa.array, leaves, kinds)], names=[*own.schema.names, "path", "kind", "number", "text"])
+
+    leaf = "path string, kind string, number double, text string"
+    return documents.mapInArrow(flatten, T.StructType([*kept, *T.StructType.fromDDL(leaf).fields]))
+
+
 # ---------------------------------------------------------------- workbooks
 
 def _col_index(ref: str) -> int:
@@ -105,19 +177,26 @@ def workbook_rows(name: str, content: bytes) -> list[tuple]:
                 if r == first:
                     continue
                 for ci, header in headers.items():
-                    out.append((name, sheet.get("name"), r - first, header, grid[r].get(ci, "")))
+                    if grid[r].get(ci):
+                        out.append((name, sheet.get("name"), r - first, header, grid[r][ci]))
     return out
 
 
-def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """All ``.xlsx`` workbooks under ``path`` as a cell table (one row per data cell)."""
+def read_workbooks(spark: SparkSession, path: str, sheets: list[str] | None = None, columns: list[str] | None = None) -> DataFrame:
+    """All ``.xlsx`` workbooks under ``path`` as a cell table: one row per data cell that isn't empty.
+
+    ``sheets`` and ``columns`` name those to read, by default all.
+    """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true").load(path)
 
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
             for p, content in zip(pdf["path"], pdf["content"]):
-                rows += workbook_rows(os.path.basename(p), bytes(content))
+                rows += workbook_rows(os.path.basename(unquote(p)), bytes(content))
             yield pd.DataFrame(rows, columns=["workbook", "sheet", "row_no", "col_name", "cell"])
 
-    return files.select("path", "content").mapInPandas(unpack, SCHEMAS["workbook_cells"])
+    cells = files.select("path", "content").mapInPandas(unpack, SCHEMAS["workbook_cells"])
+    for column, wanted in (("sheet", sheets), ("col_name", columns)):
+        cells = cells if wanted is None else cells.where(F.col(column).isin(wanted))
+    return cells

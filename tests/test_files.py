@@ -4,7 +4,9 @@ import os
 import tempfile
 import zipfile
 
-from hedonic.sources.files import read_csv_table, read_json_records, read_workbooks, write_table
+import pytest
+
+from hedonic.sources.files import json_leaves, read_csv_table, read_json_documents, read_json_records, read_workbooks, scan_csv, write_table
 from hedonic.sources.tables import SCHEMAS, read_table
 
 from compare import rows_of
@@ -57,3 +59,39 @@ def test_workbook_folder_to_cells(spark):
         ("macro.xlsx", "annual", 2, "Variables", "2020"), ("macro.xlsx", "annual", 2, "Total Population", "na"),
         ("macro.xlsx", "quarterly", 1, "Variables", "2019 3Q"),
     ])
+    only = read_workbooks(spark, folder, sheets=["annual"], columns=["Total Population"])
+    assert sorted(r["cell"] for r in only.collect()) == ["5703.6", "na"]
+
+
+def _folder(files):
+    folder = tempfile.mkdtemp(prefix="files-")
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as out:
+            out.write(text)
+    return folder
+
+
+def test_csv_columns_are_found_by_header(spark):
+    # Made-up rows with everything that quoting has to protect.
+    folder = _folder({
+        "a.csv": ',id,name,at\n0,1," two ""words"", é\nnext line ",2020-01-02T03:04:05.000006Z\n1,2,"",\n',
+        "b.csv": ',at,name,id\n0,,,3\n',
+    })
+    schema = "id long, name string, at timestamp"
+    columns = spark.createDataFrame([], schema).schema
+    got = scan_csv(spark, folder, columns).selectExpr("id", "name", "unix_micros(at)").collect()
+    assert sorted(map(tuple, got)) == [(1, ' two "words", é\nnext line ', 1577934245000006), (2, "", None), (3, None, None)]
+    assert scan_csv(spark, folder, columns, trial_rows=2).count() == 2
+    with pytest.raises(Exception, match="columns missing"):
+        scan_csv(spark, _folder({"c.csv": "id,name\n1,a\n"}), columns).collect()
+
+
+def test_json_documents_become_leaves(spark):
+    # Made-up records; keys differ in case and hold characters that pointers escape.
+    folder = _folder({"7.json": '{"a": {"b/c": [1, true, {}]},\n "A": null, "~": "x "}', "8.json": "[]"})
+    got = json_leaves(read_json_documents(spark, folder)).collect()
+    assert sorted(map(tuple, got)) == [
+        ("7.json", "/A", "null", None, None), ("7.json", "/a/b~1c/0", "number", 1.0, None),
+        ("7.json", "/a/b~1c/1", "boolean", None, "true"), ("7.json", "/~0", "string", None, "x ")]
+    lines = _folder({"all.json": '{"k": 1}\n\n{"k": 2.5}\n'})
+    assert sorted(r["number"] for r in json_leaves(read_json_documents(spark, lines, lines=True)).collect()) == [1.0, 2.5]
