@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hedonic.llm.vectors import is_finite, matrix, one_per_id, results, search_blocks, shard_of, ROWS_PER_SHARD
+from hedonic.llm.vectors import distinct_vectors, is_finite, is_own, matrix, results, search_blocks, shard_of, ROWS_PER_SHARD
 from hedonic.session import reliable_checkpoint
 
 PAGE_ENTRIES = 256
@@ -82,8 +82,9 @@ def search_pages(pages: dict[int, dict], query: np.ndarray, own: int, k: int) ->
                 continue
         ids = page["ids"][rows]
         if page["leaf"]:
-            scores = page["vectors"][rows] @ query
-            likely = ids != own
+            vectors = page["vectors"][rows]
+            scores = vectors @ query
+            likely = ~is_own(ids, vectors, own, query)
             if len(best) == k:
                 likely &= scores >= best[-1]
             if likely.any():
@@ -107,16 +108,17 @@ def top_k_by_tree(vectors: DataFrame, every: int, k: int, scale: int = 1024) ->
     everywhere. Returns query_id, rank (from 1), vec_id and score; ties go to the
     smaller vec_id, and a query never finds its own row. Null and empty vectors, and
     those with null or non-finite components, take no part, nor do rows without a
-    vec_id. Of several vectors under one id the smallest counts, so repeated rows
-    count once. Vectors meet only those of as many components. An empty table gives
+    vec_id. Repeated rows count once (rows that fixed-point numbers make equal, too);
+    different vectors under one id all count, as queries and as results. Vectors meet
+    only those of as many components. An empty table gives
     no rows. Scores must fit 53 bits.
     """
     fixed = vectors.where(is_finite(F.col("embedding"))).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("embedding")
     )
-    kept = reliable_checkpoint(one_per_id(fixed))
+    kept = reliable_checkpoint(distinct_vectors(fixed))
     rows = kept.count()
-    queries = kept.where(F.col("vec_id") % every == 0).select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"), "dim")
+    queries = kept.where(F.col("vec_id") % every == 0).select(F.col("vec_id").alias("query_id"), "mark", F.col("embedding").alias("query"), "dim")
 
     def build(key: tuple, shard: pa.Table) -> pa.Table:
         pages = build_pages(shard["vec_id"].to_numpy(), matrix(shard["embedding"], np.int64))
@@ -132,10 +134,10 @@ def top_k_by_tree(vectors: DataFrame, every: int, k: int, scale: int = 1024) ->
                 page = {n: row[n][i].values.to_numpy() for n in ("vectors", "ids", "to_router", "radii")}
                 page["vectors"] = page["vectors"].reshape(len(page["ids"]), -1)
                 pages[row["page"][i].as_py()] = page | {"leaf": row["leaf"][i].as_py(), "reach": row["reach"][i].as_py()}
-        asked_ids, queries = asked["query_id"].to_pylist(), matrix(asked["query"], np.int64)
-        return results([(q, *search_pages(pages, v, q, k)) for q, v in zip(asked_ids, queries)], np.int64)
+        asked_ids, marks, queries = asked["query_id"].to_pylist(), asked["mark"].to_pylist(), matrix(asked["query"], np.int64)
+        return results([(q, mark, *search_pages(pages, v, q, k)) for q, mark, v in zip(asked_ids, marks, queries)], np.int64)
 
-    dealt = kept.withColumn("shard", shard_of(F.col("vec_id"), rows))
+    dealt = kept.withColumn("shard", shard_of(F.col("mark"), rows))
     index = dealt.groupBy("dim", "shard").applyInArrow(build, PAGE_SCHEMA)
     shards = max(1, -(-rows // ROWS_PER_SHARD))
     return search_blocks(index, shards, queries, search, "long", k)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hedonic.llm.vectors import matrix, one_per_id, results, search_blocks, shard_of, ROWS_PER_SHARD
+from hedonic.llm.vectors import distinct_vectors, is_own, matrix, results, search_blocks, shard_of, ROWS_PER_SHARD
 from hedonic.session import reliable_checkpoint
 
 # Bits per code, at least; more bits tighten the bounds. Longer vectors take a bit per component.
@@ -48,7 +48,7 @@ def encode(vectors: DataFrame, rows: int, seed: int) -> DataFrame:
                 columns = [pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(length), pa.array(agreement)]
                 yield pa.record_batch([*part.columns, *columns], names=[*part.schema.names, "code", "length", "agreement"])
 
-    dealt = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), "dim", shard_of(F.col("vec_id"), rows).alias("shard"))
+    dealt = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), "dim", shard_of(F.col("mark"), rows).alias("shard"))
     return dealt.mapInArrow(coded, schema)
 
 
@@ -58,15 +58,15 @@ def nearest_by_codes(vectors: DataFrame, every: int, k: int, seed: int = 7) -> D
     Returns query_id, rank (from 1), vec_id and score, the exact inner product in
     double precision; ties go to the smaller vec_id, and a query never finds its own
     row. All rows are indexed. Null, empty and zero vectors, and those with null or
-    non-finite components, take no part, nor do rows without a vec_id. Of several
-    vectors under one id the smallest counts, so repeated rows count once. Vectors
-    meet only those of as many components. An empty table gives no rows.
+    non-finite components, take no part, nor do rows without a vec_id. Repeated
+    rows count once; different vectors under one id all count, as queries and as
+    results. Vectors meet only those of as many components. An empty table gives no rows.
     """
-    usable = one_per_id(vectors).where(F.exists("embedding", lambda x: x != 0))
+    usable = distinct_vectors(vectors).where(F.exists("embedding", lambda x: x != 0))
     kept = reliable_checkpoint(usable)
     rows = kept.count()
     queries = kept.where(F.col("vec_id") % every == 0).select(
-        F.col("vec_id").alias("query_id"), F.col("embedding").cast("array<double>").alias("query"), "dim"
+        F.col("vec_id").alias("query_id"), "mark", F.col("embedding").cast("array<double>").alias("query"), "dim"
     )
 
     def search(index: pa.Table, asked: pa.Table) -> pa.Table:
@@ -80,19 +80,20 @@ def nearest_by_codes(vectors: DataFrame, every: int, k: int, seed: int = 7) -> D
         scale = (length / (agreement * np.sqrt(bits))).astype(np.float32)
         spread = np.sqrt(np.maximum(0, 1 - agreement**2)) / agreement / np.sqrt(bits - 1)
         error = (CONFIDENCE * length * spread).astype(np.float32)
-        query_ids, queries = asked["query_id"].to_numpy(), matrix(asked["query"], np.float64)
+        query_ids, marks, queries = asked["query_id"].to_numpy(), asked["mark"].to_numpy(), matrix(asked["query"], np.float64)
         turn, parts = rotation(base.shape[1], seed), []
         for at in range(0, len(query_ids), QUERIES_AT_ONCE):
             some = queries[at : at + QUERIES_AT_ONCE]
             sizes = np.linalg.norm(some, axis=1)
             estimate = ((some / sizes[:, None]).astype(np.float32) @ turn.T @ signs.T) * scale
-            for own, query, guess in zip(query_ids[at : at + QUERIES_AT_ONCE], some, estimate):
-                low = np.where(ids == own, -np.inf, guess - error)
+            for own, mark, query, guess in zip(query_ids[at:], marks[at:], some, estimate):
+                itself = is_own(ids, base, own, query)
+                low = np.where(itself, -np.inf, guess - error)
                 bar = np.partition(low, -k)[-k] if len(low) > k else -np.inf
-                likely = np.flatnonzero((guess + error >= bar) & (ids != own))
+                likely = np.flatnonzero((guess + error >= bar) & ~itself)
                 exact = base[likely] @ query
                 order = np.lexsort((ids[likely], -exact))[:k]
-                parts.append((own, ids[likely][order], exact[order]))
+                parts.append((own, mark, ids[likely][order], exact[order]))
         return results(parts, np.float64)
 
     shards = max(1, -(-rows // ROWS_PER_SHARD))

@@ -23,15 +23,27 @@ def is_finite(vector: Column) -> Column:
     )
 
 
-def one_per_id(vectors: DataFrame) -> DataFrame:
-    """vec_id, embedding and dim: one vector per id, the smallest in array order; rows without an id are left out."""
+def distinct_vectors(vectors: DataFrame) -> DataFrame:
+    """vec_id, embedding, dim and mark: every vector of every id once.
+
+    Rows without an id are left out. ``mark`` is a hash of id and vector, which tells
+    different vectors under one id apart.
+    """
     found = vectors.where(F.col("vec_id").isNotNull() & is_finite(F.col("embedding")))
-    return found.groupBy("vec_id").agg(F.min("embedding").alias("embedding")).withColumn("dim", F.size("embedding"))
+    return found.select("vec_id", "embedding").distinct().withColumns({"dim": F.size("embedding"), "mark": F.xxhash64("vec_id", "embedding")})
+
+
+def shard_of(mark: Column, rows: int) -> Column:
+    """The shard of a vector when ``rows`` rows are dealt out evenly, also those under one id."""
+    return F.pmod(F.xxhash64(mark), F.lit(max(1, -(-rows // ROWS_PER_SHARD)))).cast("int")
 
 
-def shard_of(vec_id: Column, rows: int) -> Column:
-    """The shard of an id when ``rows`` rows are dealt out evenly."""
-    return F.pmod(F.xxhash64(vec_id), F.lit(max(1, -(-rows // ROWS_PER_SHARD)))).cast("int")
+def is_own(ids: np.ndarray, vectors: np.ndarray, own: int, query: np.ndarray) -> np.ndarray:
+    """True for the row that the query itself is: its id with its vector."""
+    same = ids == own
+    if same.any():
+        same[same] = (vectors[same] == query).all(1)
+    return same
 
 
 def matrix(column: pa.ChunkedArray | pa.Array, kind: type) -> np.ndarray:
@@ -50,27 +62,27 @@ def search_blocks(
 ) -> DataFrame:
     """The ``k`` best rows of each query over all shards: query_id, rank (from 1), vec_id, score.
 
-    ``index`` has columns dim and shard, ``queries`` query_id and dim. ``search``
-    gets one shard and one block of queries and returns query_id, vec_id and score
+    ``index`` has columns dim and shard, ``queries`` query_id, mark and dim. ``search``
+    gets one shard and one block of queries and returns query_id, mark, vec_id and score
     of at least that shard's best ``k`` for each query. Ties go to the smaller vec_id.
     """
     blocks = max(1, -(-queries.count() // QUERIES_PER_BLOCK))
-    met = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")).withColumn(
+    met = queries.withColumn("block", F.pmod(F.xxhash64("mark"), F.lit(blocks)).cast("int")).withColumn(
         "shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
     )
     each = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     keys = ("dim", "shard", "block")
     found = each.groupBy(*keys).cogroup(met.groupBy(*keys)).applyInArrow(
-        search, f"query_id long, vec_id long, score {score_type}"
+        search, f"query_id long, mark long, vec_id long, score {score_type}"
     )
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = Window.partitionBy("query_id", "mark").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def results(parts: list[tuple[int, np.ndarray, np.ndarray]], score_type: type) -> pa.Table:
-    """(query id, vector ids, scores) of a block as one table."""
-    ids = np.concatenate([np.full(len(v), q, np.int64) for q, v, _ in parts] or [np.empty(0, np.int64)])
-    found = np.concatenate([v for _, v, _ in parts] or [np.empty(0, np.int64)])
-    scores = np.concatenate([s for _, _, s in parts] or [np.empty(0, score_type)])
-    return pa.table({"query_id": ids, "vec_id": found, "score": scores.astype(score_type)})
+def results(parts: list[tuple[int, int, np.ndarray, np.ndarray]], score_type: type) -> pa.Table:
+    """(query id, its mark, vector ids, scores) of a block as one table."""
+    ids, marks = (np.concatenate([np.full(len(p[2]), p[i], np.int64) for p in parts] or [np.empty(0, np.int64)]) for i in (0, 1))
+    found = np.concatenate([p[2] for p in parts] or [np.empty(0, np.int64)])
+    scores = np.concatenate([p[3] for p in parts] or [np.empty(0, score_type)])
+    return pa.table({"query_id": ids, "mark": marks, "vec_id": found, "score": scores.astype(score_type)})
