@@ -24,9 +24,10 @@ BUCKETS = 1 << 20
 # Word beginnings are terms of their own, so that inflected forms of a word share what is learned.
 STEM_LETTERS = (4, 5)
 
-# Bounds of the fit: labelled documents that are read, and hashed terms that get weights.
+# Labelled documents that are read for the fit, at most.
 FIT_DOCUMENTS = 10_000
-FIT_TERMS = 1_024
+# Every term gets weights whose share of documents differs between the classes at the 1% level (chi-square, one degree of freedom).
+LEAST_SURPRISE = 6.635
 FACTORS = 8
 REMEMBERED_WORDS = 500_000
 
@@ -53,7 +54,7 @@ class FactorizationMachine:
 
     @classmethod
     def fit(cls, texts: list[np.ndarray], labels: np.ndarray, steps: int = 300, rate: float = 0.05, shrink: float = 3e-5, positive_weight: float = 5.0):
-        """Fit by Adam on the terms whose document shares differ most between the classes.
+        """Fit by Adam on all terms whose document shares differ between the classes.
 
         A miss costs ``positive_weight`` times as much as a false alarm, since label 1 is rare.
         """
@@ -65,7 +66,7 @@ class FactorizationMachine:
         in_positive = np.bincount(flat[labels[rows] > 0], minlength=size)
         expected = in_all * positive / max(total, 1)
         surprise = (in_positive - expected) ** 2 / np.maximum(expected * (1 - in_all / max(total + 1, 1)), 1e-9) * (in_all >= 3)
-        buckets = np.sort(np.argsort(-surprise, kind="stable")[:FIT_TERMS])
+        buckets = np.flatnonzero(surprise >= LEAST_SURPRISE)
         place = np.full(size, -1)
         place[buckets] = np.arange(len(buckets))
         x = np.zeros((total, len(buckets)), np.float32)
