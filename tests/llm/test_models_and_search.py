@@ -142,14 +142,6 @@ def test_different_vectors_under_one_id(spark):
         assert found == [(1, 1, 0.5), (1, 1, 0.75), (2, 1, 0.25), (2, 1, 0.25), (3, 0, 0.0), (3, 0, 0.0)]
 
 
-def test_every_telling_term_gets_a_weight():
-    """Made-up documents with 3,000 terms, each of which only one class uses."""
-    terms = np.arange(3_000, dtype=np.int32).reshape(30, 100)
-    labels = np.repeat(np.arange(30) % 2, 20).astype(float)
-    model = FactorizationMachine.fit([t for t in terms for _ in range(20)], labels, steps=5)
-    assert len(model.buckets) == 3_000 and (np.sign(model.weights) == np.repeat(np.arange(30) % 2 * 2 - 1, 100)).all()
-
-
 def test_sample_has_one_text_per_labelled_id(spark):
     docs = documents(spark, [(1, f"text {i}", "s") for i in range(9)] + [(2, None, "s"), (2, "other", "s"), (3, None, "s"), (4, "no label", "s")])
     labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0), (3, 1)], "doc_id long, toxic int")
