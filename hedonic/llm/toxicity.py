@@ -24,9 +24,12 @@ BUCKETS = 1 << 20
 # Word beginnings are terms of their own, so that inflected forms of a word share what is learned.
 STEM_LETTERS = (4, 5)
 
-# Bounds of the fit: labelled documents that are read, and hashed terms that get weights.
+# Labelled documents that are read for the fit, at most.
 FIT_DOCUMENTS = 10_000
-FIT_TERMS = 1_024
+# Every term gets weights whose share of documents differs between the classes at the 1% level (chi-square, one degree of freedom).
+LEAST_SURPRISE = 6.635
+# Documents whose terms are held as numbers at a time; all others take one byte a term.
+FIT_BLOCK = 1_000
 FACTORS = 8
 REMEMBERED_WORDS = 500_000
 
@@ -53,7 +56,7 @@ class FactorizationMachine:
 
     @classmethod
     def fit(cls, texts: list[np.ndarray], labels: np.ndarray, steps: int = 300, rate: float = 0.05, shrink: float = 3e-5, positive_weight: float = 5.0):
-        """Fit by Adam on the terms whose document shares differ most between the classes.
+        """Fit by Adam on all terms whose document shares differ between the classes.
 
         A miss costs ``positive_weight`` times as much as a false alarm, since label 1 is rare.
         """
@@ -65,12 +68,12 @@ class FactorizationMachine:
         in_positive = np.bincount(flat[labels[rows] > 0], minlength=size)
         expected = in_all * positive / max(total, 1)
         surprise = (in_positive - expected) ** 2 / np.maximum(expected * (1 - in_all / max(total + 1, 1)), 1e-9) * (in_all >= 3)
-        buckets = np.sort(np.argsort(-surprise, kind="stable")[:FIT_TERMS])
+        buckets = np.flatnonzero(surprise >= LEAST_SURPRISE)
         place = np.full(size, -1)
         place[buckets] = np.arange(len(buckets))
-        x = np.zeros((total, len(buckets)), np.float32)
+        x = np.zeros((total, len(buckets)), bool)
         kept = place[flat] >= 0
-        x[rows[kept], place[flat[kept]]] = 1
+        x[rows[kept], place[flat[kept]]] = True
         base = float(np.log((positive + 1) / (total - positive + 1)))
         importance = np.where(labels > 0, positive_weight, 1.0) / max(total, 1)
         rng = np.random.default_rng(5)
@@ -79,11 +82,17 @@ class FactorizationMachine:
         first, second = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
         for step in range(1, steps + 1 if total else 1):
             v = factors.astype(np.float32)
-            sums = x @ v
-            logits = bias[0] + x @ weights.astype(np.float32) + 0.5 * ((sums**2).sum(1) - x @ (v**2).sum(1))
-            wrong = ((1 / (1 + np.exp(-np.clip(logits, -30, 30))) - labels) * importance).astype(np.float32)
-            by_term = x.T @ wrong
-            slopes = [by_term + shrink * weights, x.T @ (wrong[:, None] * sums) - v * by_term[:, None] + shrink * factors, np.array([wrong.sum()])]
+            by_row = np.column_stack([v, weights.astype(np.float32) - 0.5 * (v**2).sum(1)])
+            by_term, wrong_sum = np.zeros((len(buckets), 1 + FACTORS), np.float32), 0.0
+            for start in range(0, total, FIT_BLOCK):
+                block = slice(start, start + FIT_BLOCK)
+                here = x[block].astype(np.float32)
+                found = here @ by_row
+                sums, logits = found[:, :-1], bias[0] + found[:, -1] + 0.5 * (found[:, :-1] ** 2).sum(1)
+                wrong = ((1 / (1 + np.exp(-np.clip(logits, -30, 30))) - labels[block]) * importance[block]).astype(np.float32)
+                by_term += here.T @ np.column_stack([wrong, wrong[:, None] * sums])
+                wrong_sum += float(wrong.sum())
+            slopes = [by_term[:, 0] + shrink * weights, by_term[:, 1:] - v * by_term[:, :1] + shrink * factors, np.array([wrong_sum])]
             for value, slope, m, s in zip(values, slopes, first, second):
                 m += 0.1 * (slope - m)
                 s += 0.001 * (slope**2 - s)

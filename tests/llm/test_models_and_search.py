@@ -147,3 +147,15 @@ def test_sample_has_one_text_per_labelled_id(spark):
     labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0), (3, 1)], "doc_id long, toxic int")
     found = labelled_sample(docs, labels, "toxic", F.lit(True), 10).collect()
     assert sorted(map(tuple, found)) == [("", 1), ("other", 0), ("text 8", 1)]
+
+
+def test_every_telling_term_gets_weights():
+    rng = np.random.default_rng(3)
+    clean, toxic = np.arange(5_000), np.arange(10_000, 12_000)
+    texts = [np.sort(rng.choice(clean, 80, replace=False)).astype(np.int32) for _ in range(900)]
+    texts += [np.sort(rng.choice(toxic, 100, replace=False)).astype(np.int32) for _ in range(100)]
+    labels = np.repeat([0.0, 1.0], [900, 100])
+    model = FactorizationMachine.fit(texts, labels, steps=60)
+    often = [t for t, n in zip(*np.unique(np.concatenate(texts[900:]), return_counts=True)) if n >= 3]
+    weights = dict(zip(model.buckets.tolist(), model.weights))
+    assert len(often) > 1_500 and all(weights[t] > 0 for t in often)
