@@ -85,7 +85,7 @@ def base_columns(rows: DataFrame, with_price: bool) -> DataFrame:
         (F.col("year") - F.col("lease_commence_date")).cast("int").alias("flat_age"),
         price.alias("resale_price"), F.when(area != 0, price / area).alias("price_per_sqm"),
         count_char("block", "4").alias("block_fours"),
-        "latitude", "longitude", "subzone",
+        "latitude", "longitude", "street_name", "subzone", "planning_area", "region",
     )
 
 
@@ -126,16 +126,19 @@ def amenity_distances(base: DataFrame, amenities: DataFrame, ratings: DataFrame)
 
 
 def landmark_columns(amenities: DataFrame, ratings: DataFrame) -> dict[str, Column]:
-    """Distance from a row's location to each landmark, by column name; landmarks are a part of the fixed amenity table."""
+    """Distance from a row's location to each landmark, by ascending column name; landmarks are a part of the fixed amenity table.
+
+    A landmark without a coordinate gives a column of nulls.
+    """
     places = select_landmarks(amenities, ratings).join(amenities.select("poi_id", "lat", "lng"), "poi_id")
-    found = places.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select("column", "lat", "lng").collect()
+    found = places.select("column", "lat", "lng").collect()
     here, columns = (F.col("latitude"), F.col("longitude")), {}
-    for r in sorted(found):
+    for r in sorted(found, key=lambda r: r["column"]):
         name, same = f"lm_{r['column']}", 1
         while name.lower() in {c.lower() for c in columns}:  # column names do not tell cases apart
             same += 1
             name = f"lm_{r['column']}_{same}"
-        columns[name] = haversine_km(*here, F.lit(r["lat"]), F.lit(r["lng"]))
+        columns[name] = haversine_km(*here, F.lit(r["lat"]).cast("double"), F.lit(r["lng"]).cast("double"))
     return columns
 
 
@@ -147,17 +150,29 @@ def column_names(series: DataFrame, limit: int = 10_000) -> list[tuple[str, str]
     return sorted((r["grain"], r["indicator"]) for r in rows)
 
 
+def economic_columns(pairs: list[tuple[str, str]]) -> dict[tuple[str, str], str]:
+    """A column name per (grain, indicator), also where indicators differ only in signs or case."""
+    names: dict[tuple[str, str], str] = {}
+    for grain, indicator in pairs:
+        name, same = f"econ_{grain}_{_slug(indicator)}", 1
+        while name in names.values():
+            same += 1
+            name = f"econ_{grain}_{_slug(indicator)}_{same}"
+        names[grain, indicator] = name
+    return names
+
+
 def economic_dimensions(series: DataFrame) -> list[tuple[list[str], DataFrame]]:
     """Per grain: join keys and a wide table with one column per indicator."""
-    pairs = column_names(series)
+    names = economic_columns(column_names(series))
     dims = []
     for grain, keys in (("annual", ["year"]), ("quarterly", ["year", "quarter"]), ("monthly", ["year", "month"])):
-        inds = [i for g, i in pairs if g == grain]
+        inds = [i for g, i in names if g == grain]
         if not inds:
             continue
         part = series.where(F.col("grain") == grain)
         wide = part.groupBy(*keys).agg(*[F.max(F.when(F.col("indicator") == i, F.col("value"))).alias(
-            f"econ_{grain}_{_slug(i)}") for i in inds])
+            names[grain, i]) for i in inds])
         if grain == "monthly":
             wide = wide.withColumnRenamed("month", "month_num")
             keys = ["year", "month_num"]
@@ -203,7 +218,7 @@ def feature_table(spark: SparkSession, data_dir: str, rows: DataFrame, cfg: Feat
 
 def feature_columns(df: DataFrame) -> list[str]:
     """Numeric model inputs of a feature table (everything except keys, label and categories)."""
-    skip = {"row_id", "resale_price", "price_per_sqm", "town", "flat_type", "storey_band", "flat_model", "subzone"}
+    skip = {"row_id", "resale_price", "price_per_sqm", "town", "flat_type", "storey_band", "flat_model", "street_name", "subzone", "planning_area", "region"}
     return [c for c, t in df.dtypes if c not in skip and t in ("int", "bigint", "double", "float")]
 
 

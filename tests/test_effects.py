@@ -5,7 +5,9 @@ import math
 import numpy as np
 import pandas as pd
 
+from hedonic.models.design import fit_category_index
 from hedonic.models.effects import location_premiums, quality_adjusted_index
+from hedonic.models.linear import ols_hc1
 
 SCHEMA = ("street_name string, subzone string, year int, quarter int, floor_area_sqm double, flat_age int,"
           " latitude double, longitude double, resale_price double")
@@ -62,3 +64,22 @@ def test_index_equals_a_dummy_regression(spark):
         assert math.isclose(found[period]["index"], 100 * math.exp(level - first), rel_tol=1e-9)
         assert math.isclose(found[period].mean_price, df[df.period == period].resale_price.mean(), rel_tol=1e-12)
     assert isinstance(df, pd.DataFrame) and quality_adjusted_index(table.limit(0)).count() == 0
+
+
+def test_absorbed_regression_equals_one_with_dummies(spark):
+    table = sales(spark).selectExpr("*", "length(trim(street_name)) AS constant_in_street", "CAST(quarter AS string) AS season")
+    indexer = fit_category_index(table, ["season"])
+    numbers = ["floor_area_sqm", "flat_age", "constant_in_street"]
+    fit = ols_hc1(indexer.transform(table), numbers, "resale_price", {"season": indexer.labelsArray[0]}, "street_name")
+    assert fit["terms"] == ["floor_area_sqm", "flat_age", "season=2", "season=3", "season=4"]
+
+    df = table.toPandas().dropna(subset=["floor_area_sqm", "resale_price"])
+    streets = df.street_name.str.strip().str.lower()
+    X = np.column_stack([df.floor_area_sqm, df.flat_age, *[df.season == q for q in "234"], *[streets == v for v in sorted(set(streets))]]).astype(float)
+    y, inverse = df.resale_price.to_numpy(), np.linalg.inv(X.T @ X)
+    coef = inverse @ X.T @ y
+    wrong = y - X @ coef
+    errors = np.sqrt(np.diag(inverse @ (X.T * wrong**2) @ X @ inverse) * len(y) / (len(y) - X.shape[1]))
+    np.testing.assert_allclose(fit["coef"], coef[:5], rtol=1e-7)
+    np.testing.assert_allclose(fit["se"], errors[:5], rtol=1e-7)
+    assert fit["n"] == len(y) and math.isclose(fit["r2"], 1 - (wrong**2).sum() / ((y - y.mean()) ** 2).sum(), rel_tol=1e-9)

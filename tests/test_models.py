@@ -54,6 +54,29 @@ def test_explanations_add_up_to_predictions(spark, sf_small):
     assert abs(imp.sum() - 1) < 1e-9 and (imp >= 0).all()
 
 
+def test_attributions_per_level_cover_every_row(spark, sf_small):
+    fm = single.fit_or_load_boosted(spark, sf_small, BoostingConfig(max_rounds=30))
+    # The second half of the rows loses a number and a category for the test.
+    gap = F.when(F.col("row_id") % 2 == 0, 1)
+    hold = fm.holdout(spark).withColumns({"floor_area_sqm": F.col("floor_area_sqm") * gap, "town": F.when(gap == 1, F.col("town"))})
+    each = hold.select("row_id", F.explode(F.array(*map(F.lit, fm.design.feature_names))).alias("feature"))
+    given = each.withColumn("attribution", F.col("row_id") * 0.5)
+    found, plain = single.attribution_levels(given, hold, fm.design).collect(), hold.toPandas()
+    for feature in fm.design.feature_names:
+        rows = [r for r in found if r["feature"] == feature]
+        assert sum(r["n"] for r in rows) == len(plain)
+        assert math.isclose(sum(r["n"] * r["mean_attribution"] for r in rows) / len(plain), plain.row_id.mean() / 2, rel_tol=1e-9)
+    missing = {r["feature"]: (r["centre"], r["n"]) for r in found if r["level"] is None}
+    odd = int((plain.row_id % 2 == 1).sum())
+    assert missing["floor_area_sqm"] == missing["town"] == (None, odd)
+    assert {r["level"] for r in found if r["feature"] == "town"} - {None} == set(plain.town.dropna())
+    area = plain.floor_area_sqm.dropna()
+    width = (area.max() - area.min()) / 10
+    bins = ((area - area.min()) / width).astype(int).clip(upper=9) + 1
+    sizes = {r["level"]: r["n"] for r in found if r["feature"] == "floor_area_sqm" and r["level"]}
+    assert sizes == {str(k): v for k, v in bins.value_counts().items()}
+
+
 def test_knn_matches_brute_force(spark, sf_small):
     import numpy as np
 
