@@ -5,7 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from hedonic.functions.geo import haversine_km_py
-from hedonic.operators.distances import grouped_distances, write_landmark_table
+from hedonic.operators.distances import grouped_distances, landmark_arrays, write_landmark_table
 
 SALES = [(1, 1.30, 103.80), (2, 1.30, 103.80), (3, 1.35, 103.90), (4, None, 103.9), (5, None, None)]
 PLACES = [("mall", "Plaza", 1.31, 103.81), ("mall", "PLAZA", 1.40, 103.70), ("mall", "Lost", None, 103.7), ("park", "Hill", None, None), (None, "x", 1.0, 103.0)]
@@ -43,3 +43,13 @@ def test_wide_table_keeps_names_that_differ_in_case(spark, tmp_path):
     assert wide.columns == ["row_id", "Lost", "PLAZA", "Plaza"]
     assert {r[0]: list(r)[1:] for r in wide.collect()} == arrays
     assert arrays[1][0] is None and arrays[1][1] > arrays[1][2] > 0 and arrays[4] == [None] * 3
+
+
+def test_landmark_distances_are_worked_out_once_per_location(spark):
+    sales, places = tables(spark)
+    arrays, names = landmark_arrays(sales, places.where("family = 'mall'"))
+    plan = arrays._jdf.queryExecution().optimizedPlan().toString()
+    per_location = plan[plan.index("Aggregate [latitude"):]
+    assert "ATAN2" in per_location and "ATAN2" not in plan[:plan.index("Aggregate [latitude")]
+    assert {r.row_id: len(r.km) for r in arrays.collect()} == dict.fromkeys(range(1, 6), len(names))
+    assert {tuple(r.km) for r in landmark_arrays(sales, places.where("false"))[0].collect()} == {()}
