@@ -104,6 +104,26 @@ def test_knn_matches_brute_force(spark, sf_small):
         assert math.isclose(got[rid], prices[order].mean(), rel_tol=1e-9)
 
 
+def test_nearest_of_crowded_places(spark):
+    import numpy as np
+
+    from hedonic.models.neighbours import first_of_equal, mean_of_nearest
+
+    rng = np.random.default_rng(0)
+    # A crowded point, scattered rows, and an asked row far from all of them.
+    B = np.vstack([np.full((300, 5), 0.5), rng.random((300, 5))])
+    A = np.vstack([np.full((1, 5), 0.5), np.full((1, 5), 9.0), rng.random((40, 5))])
+    columns = list("abcde")
+    schema = ", ".join(f"{c} double" for c in columns)
+    known = spark.createDataFrame([(i, float(i), *map(float, x)) for i, x in enumerate(B)], f"row_id long, price double, {schema}")
+    asked = spark.createDataFrame([(i, *map(float, x)) for i, x in enumerate(A)], f"row_id long, {schema}")
+    assert first_of_equal(known, columns, 5).count() == 305
+    for p in (1, 2):
+        got = {r.row_id: r.prediction for r in mean_of_nearest(known, asked, columns, "price", 5, p).collect()}
+        far = (np.abs(A[:, None] - B) ** p).sum(axis=2)
+        assert got == {i: np.lexsort((np.arange(600), d))[:5].mean() for i, d in enumerate(far)}
+
+
 def test_ols_with_categories_matches_numpy(spark):
     import numpy as np
 
