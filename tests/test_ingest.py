@@ -22,3 +22,11 @@ def test_written_ingest_matches_direct_plans(spark, data_root, folder):
     # A rerun into the same folder replaces, never doubles.
     again = ingest.ingest_flat_sales_to(spark, data_dir, out_dir)
     assert again.count() == direct.count()
+
+
+def test_only_asked_columns_are_read(spark, sf_small):
+    every = ingest.load_current_sales(spark, sf_small)
+    few = ingest.load_current_sales(spark, sf_small, ["latitude"])
+    assert few.columns == ["row_id", "month", "latitude", "reported_at", "sale_year", "sale_month"]
+    assert "street_name" not in few._jdf.queryExecution().executedPlan().toString()
+    assert sorted(few.collect(), key=lambda r: r.row_id) == sorted(every.select(*few.columns).collect(), key=lambda r: r.row_id)
